@@ -241,7 +241,7 @@ where s.budget_amount is not null and s.budget_amount != 0 and not exists (
 
 _BREAKOUT_SQL = """
   select rtrim(node_id) as node_id, fdim_date_id, revenue_type, budget_amount,
-         case when breakout_indc = 1 then breakout_1_value else breakout_2_value end as child
+         rtrim(case when breakout_indc = 1 then breakout_1_value else breakout_2_value end) as child
   from forecast_totals
   where deleted = 0 and budget_amount is not null and breakout_group = 1 and (
     (breakout_indc = 1 and breakout_1_key = 'NODEID'

@@ -46,7 +46,7 @@ def grand_totals(t: Tables, *columns: str) -> DataFrame:
 def node_breakouts(t: Tables, *columns: str) -> DataFrame:
     """Live node-breakout rows (group 1, level 1 or 2) with their ``child`` node."""
     b = t["forecast_totals"].where(live() & node_breakout())
-    b = b.withColumn("child", breakout_child())
+    b = b.withColumn("child", F.rtrim(breakout_child()))
     return b.select("child", *columns) if columns else b
 
 
