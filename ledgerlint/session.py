@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,22 +33,28 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlint",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs that must cut lineage or keep restartable state write below it. Raises
-    when the session names no such folder, so that a job never falls back to a
-    machine-local temporary folder.
+    Jobs that cut lineage or keep restartable state write below it. A session that
+    names none gets a fresh temporary folder only when it runs in local mode; on a
+    cluster the setting is required, so no job falls back to one machine's disk.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job state")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        path = tempfile.mkdtemp(prefix="ledgerlint-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    return ensure_checkpoint_dir(spark).rstrip("/")
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/ledgerlint/{purpose}-{uuid.uuid4().hex[:12]}"

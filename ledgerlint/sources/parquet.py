@@ -97,5 +97,23 @@ class ForecastTables(Mapping):
             self[name].createOrReplaceTempView(name)
 
 
+_SNAPSHOTS: dict[tuple, ForecastTables] = {}
+
+
 def tables_of(spark: SparkSession, data_dir: str, verify: bool = False) -> ForecastTables:
-    return ForecastTables(spark, data_dir, verify)
+    """The snapshot in ``data_dir``, loaded once per session and reused by every check.
+
+    The frames are lazy, so sharing them costs nothing; a folder whose files change
+    must be re-read with :func:`refresh_tables`.
+    """
+    key = (id(spark._jsparkSession), data_dir.rstrip("/"), verify)
+    if key not in _SNAPSHOTS:
+        _SNAPSHOTS[key] = ForecastTables(spark, data_dir, verify)
+    return _SNAPSHOTS[key]
+
+
+def refresh_tables(spark: SparkSession, data_dir: str) -> None:
+    """Forget the loaded frames of ``data_dir`` so the next use lists its files again."""
+    for key in [k for k in _SNAPSHOTS if k[0] == id(spark._jsparkSession)
+                and k[1] == data_dir.rstrip("/")]:
+        del _SNAPSHOTS[key]
