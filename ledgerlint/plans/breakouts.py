@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import NODEID, live
-from ..operators.reconcile import (any_difference, any_message, measure_messages,
-                                   unpivot_differences)
+from ..operators.reconcile import any_message, measure_messages, unpivot_differences
 from ..sources.parquet import tables_of
 from ..sources.schemas import MEASURES
 from .common import Tables, grand_totals, node_breakout_parents, node_breakouts
@@ -42,7 +41,7 @@ def forecast_node_breakout_check(t: Tables) -> DataFrame:
     Each measure column holds ``'<breakout> != <child>'`` or ''. Sorted by revenue
     type, period and parent node.
     """
-    pairs = _breakout_child_pairs(t).where(any_difference(MEASURES, "b_", "c_"))
+    pairs = _breakout_child_pairs(t)
     out = pairs.select("revenue_type", "fdim_date_id", "node_id", "child_node_id",
                        *measure_messages(MEASURES, "b_", "c_"))
     return (out.where(any_message(MEASURES))
@@ -56,7 +55,7 @@ def forecast_node_breakout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_node_breakout_deltas_check(t: Tables) -> DataFrame:
     """Long form of :func:`forecast_node_breakout_check`: one row per differing measure."""
-    pairs = _breakout_child_pairs(t).where(any_difference(MEASURES, "b_", "c_"))
+    pairs = _breakout_child_pairs(t)
     long = unpivot_differences(pairs, ["node_id", "child_node_id", "fdim_date_id", "revenue_type"],
                                MEASURES, "b_", "c_", "breakout_value", "child_value")
     return long.withColumn("delta", F.col("child_value") - F.col("breakout_value"))
@@ -98,8 +97,9 @@ def _subtotal_pairs(t: Tables) -> DataFrame:
 
 def forecast_subtotal_check(t: Tables) -> DataFrame:
     """Keys whose level-1 breakout rows of some breakout group do not add up to the grand total."""
-    bad = _subtotal_pairs(t).where(any_difference(MEASURES, "p_", "g_"))
-    return bad.select("node_id", "fdim_date_id", "revenue_type").distinct()
+    long = unpivot_differences(_subtotal_pairs(t), ["node_id", "fdim_date_id", "revenue_type"],
+                               MEASURES, "p_", "g_", "parts_sum", "grand_total")
+    return long.select("node_id", "fdim_date_id", "revenue_type").distinct()
 
 
 def forecast_subtotal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def forecast_subtotal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_subtotal_deltas_check(t: Tables) -> DataFrame:
     """Per failing breakout group and measure: the parts' sum, the grand total and the gap."""
-    pairs = _subtotal_pairs(t).where(any_difference(MEASURES, "p_", "g_"))
+    pairs = _subtotal_pairs(t)
     long = unpivot_differences(pairs, ["node_id", "fdim_date_id", "revenue_type", "breakout_group"],
                                MEASURES, "p_", "g_", "parts_sum", "grand_total")
     return long.withColumn("delta", F.col("grand_total") - F.col("parts_sum"))

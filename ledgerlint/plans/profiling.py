@@ -130,23 +130,27 @@ EXACT_BELOW = 2000
 def approx_distinct_ids(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct first-column ids (trailing blanks removed) of every table.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` gives the estimate in one
-    pass; where it is small (below ``EXACT_BELOW``) an exact distinct count, cheap at
-    that cardinality, replaces it so that small tables are reported exactly.
+    HyperLogLog++ with relative standard deviation ``rsd`` estimates all tables in one
+    job; where an estimate is small (below ``EXACT_BELOW``) an exact distinct count,
+    cheap at that cardinality, replaces it, again for all such tables in one job. Only
+    one number per table reaches the driver.
     """
     raw = {name: trim_ids(read_raw(spark, data_dir, name), name) for name in TABLES}
+
     def first(df: DataFrame):
         return F.rtrim(F.col(f"`{df.columns[0]}`"))
-    estimates = _union_all([
-        df.agg(F.approx_count_distinct(first(df), rsd).alias("estimate"))
-        .select(F.lit(name).alias("table_name"), "estimate") for name, df in raw.items()])
-    small = [r["table_name"] for r in estimates.where(F.col("estimate") < EXACT_BELOW).collect()]
-    exact = [raw[name].agg(F.countDistinct(first(raw[name])).alias("estimate"))
-             .select(F.lit(name).alias("table_name"), "estimate") for name in small]
-    large = estimates.where(~F.col("table_name").isin(small)) if small else estimates
-    out = _union_all([large] + exact)
-    return out.select("table_name", F.col("estimate").cast("bigint").alias("estimate"),
-                      F.lit(5).alias("exact_bound_pct"))
+
+    def per_table(agg) -> dict[str, int]:
+        frames = [df.agg(agg(first(df)).alias("n")).select(F.lit(name).alias("table_name"), "n")
+                  for name, df in raw.items() if name in wanted]
+        return {r.table_name: int(r.n) for r in _union_all(frames).collect()} if frames else {}
+
+    wanted = set(raw)
+    estimates = per_table(lambda c: F.approx_count_distinct(c, rsd))
+    wanted = {name for name, n in estimates.items() if n < EXACT_BELOW}
+    estimates.update(per_table(F.countDistinct))
+    rows = [(name, estimates[name], 5) for name in TABLES]
+    return spark.createDataFrame(rows, "table_name string, estimate bigint, exact_bound_pct int")
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:

@@ -17,6 +17,7 @@ run never looks finished.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources.fs import exists
 from ..sources.jsonl import json_lines
-from ..sources.parquet import tables_of
+from ..sources.parquet import ForecastTables, tables_of
+from ..sources.schemas import TABLES
 from . import breakouts, budget, dealsize, roadmap, targets
 from .common import Tables
 
@@ -88,29 +90,38 @@ def write_summary(spark: SparkSession, out_dir: str, names: Sequence[str]) -> No
 
 def run_suite(spark: SparkSession, data_dir: str, out_dir: str,
               rules: Mapping[str, Rule] | None = None, stop_after: int | None = None,
-              tables: Tables | None = None) -> DataFrame:
+              tables: Tables | None = None, parallelism: int = 4) -> DataFrame:
     """Run the rules over the snapshot in ``data_dir`` and write their outputs to ``out_dir``.
 
-    Tables are read with their declared schemas, verified against the files.
-    ``stop_after`` ends the run after that many rules (a run cut short); running again
-    into the same ``out_dir`` resumes it. Returns the committed (rule, violations).
+    Tables are read with their declared schemas, verified against the files. Up to
+    ``parallelism`` rules run at once (separate Spark jobs sharing the executors, each
+    writing its own folders). ``stop_after`` ends the run after that many rules (a run
+    cut short); running again into the same ``out_dir`` resumes it. Returns the
+    committed (rule, violations).
     """
     rules = dict(rules or SUITE_RULES)
     t = tables if tables is not None else tables_of(spark, data_dir, verify=True)
+    if isinstance(t, ForecastTables):
+        for name in TABLES:
+            t[name]
+    names = list(rules)
+    if stop_after is not None:
+        names = names[:stop_after]
+    pending = [n for n in names if not _committed(spark, out_dir, n)]
     errors: dict[str, str] = {}
-    ran = 0
-    for name, rule in rules.items():
-        if stop_after is not None and ran >= stop_after:
-            return read_counts(spark, out_dir, [n for n in rules if _committed(spark, out_dir, n)])
-        ran += 1
-        if _committed(spark, out_dir, name):
-            continue
+
+    def run_one(name: str) -> None:
         try:
-            run_rule(spark, name, rule(t), out_dir)
+            run_rule(spark, name, rules[name](t), out_dir)
         except Exception as exc:
             errors[name] = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(run_one, pending))
     if errors:
         raise SuiteFailure(errors)
+    if stop_after is not None and stop_after < len(rules):
+        return read_counts(spark, out_dir, names)
     write_summary(spark, out_dir, list(rules))
     return read_counts(spark, out_dir, list(rules))
 
