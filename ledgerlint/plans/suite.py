@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from ..sources.fs import exists
+from ..sources.fs import exists, list_names
 from ..sources.jsonl import json_lines
 from ..sources.parquet import ForecastTables, tables_of
 from ..sources.schemas import TABLES
@@ -58,6 +58,27 @@ class SuiteFailure(RuntimeError):
         self.errors = dict(errors)
 
 
+def sql_rule(text: str) -> Rule:
+    """A rule written as one Spark SQL statement over the tables, registered as views
+    under their own names; its result rows are the violations."""
+    statement = text.strip().rstrip(";")
+
+    def rule(t: Tables) -> DataFrame:
+        t.register()
+        return t.spark.sql(statement)
+    return rule
+
+
+def rules_from_folder(spark: SparkSession, folder: str) -> dict[str, Rule]:
+    """Every ``*.sql`` file of ``folder`` as a rule named after the file, in name order."""
+    rules: dict[str, Rule] = {}
+    for name in list_names(spark, folder):
+        if name.endswith(".sql"):
+            text = spark.read.text(f"{folder}/{name}", wholetext=True).first().value
+            rules[name[:-4]] = sql_rule(text)
+    return rules
+
+
 def _committed(spark: SparkSession, out_dir: str, name: str) -> bool:
     return exists(spark, f"{out_dir}/counts/rule={name}/_SUCCESS")
 

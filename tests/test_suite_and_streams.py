@@ -104,3 +104,19 @@ def test_upsert_restart_gives_the_same_table(spark, sf0001):
     assert merged.count() == expected.count()
     assert merged.exceptAll(expected).count() == 0
     assert merged.groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_sql_rules_from_a_folder(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="rules-")
+    with open(f"{folder}/live_targets_without_amount.sql", "w") as fh:
+        fh.write("select id, `node_id` as `node id.x` from targets where deleted = 0 and amount is null;\n")
+    with open(f"{folder}/notes.txt", "w") as fh:
+        fh.write("not a rule\n")
+    rules = suite.rules_from_folder(spark, folder)
+    assert list(rules) == ["live_targets_without_amount"]
+    out = tempfile.mkdtemp(prefix="suite-")
+    counts = {r.rule: r.violations for r in suite.run_suite(spark, sf0001, out, rules=rules).collect()}
+    expected = read_raw(spark, sf0001, "targets").where("deleted = 0 and amount is null").count()
+    assert counts == {"live_targets_without_amount": expected}
+    for row in spark.read.text(f"{out}/violations").collect():
+        assert set(json.loads(row.value)) == {"id", "node id.x"}
