@@ -397,3 +397,59 @@ select o.id as opportunity_id, o.partner,
    where l.opp = o.id) as seller_amount
 from o
 """
+
+FINANCIALS_ORPHAN_NODES_SQL = """
+with e as (
+  select distinct rtrim(f.id) as id, rtrim(f.a.node_id) as node_id, f.a.primary_assignment
+  from (select id, unnest(budget_assignments) as a from financials where deleted = 0) f
+  where f.a.deleted = 0),
+n as (select rtrim(id) as id, max(case when deleted = 0 then 1 else 0 end) as any_live
+      from forecast_nodes group by 1)
+select e.id, e.node_id, e.primary_assignment,
+  case when n.id is null then 'missing' else 'deleted' end as status
+from e left join n on n.id = e.node_id where n.id is null or n.any_live = 0
+"""
+
+NODES_WITHOUT_OWNER_SQL = """
+select distinct rtrim(id) as id, worksheet_version, coalesce(len(users), 0)::int as users
+from forecast_nodes
+where deleted = 0 and coalesce(trim(worksheet_version), '') != 'MANAGER'
+  and coalesce(len(list_filter(users, lambda u: u.deleted = 0 and trim(u.user_type) = 'OWNER')), 0) = 0
+"""
+
+PERIOD_ID_FORMAT_CHECK_SQL = """
+with d as (
+  select rtrim(id) as id, cal_year, cal_quarter, start_date, end_date,
+    case when cal_quarter between 1 and 4
+      then make_date(cal_year, 3 * (cal_quarter - 1) + 1, 1) end as first_day
+  from fdim_date),
+c as (
+  select *, coalesce(starts_with(id, strftime(start_date, '%Y%m%d') || '-'), false) as ok_id,
+    coalesce(start_date = first_day, false) as ok_start,
+    coalesce(end_date = cast(first_day + interval 3 month - interval 1 day as date), false) as ok_end
+  from d)
+select id, cal_year, cal_quarter, start_date, end_date,
+  concat_ws(',', case when not ok_id then 'id_prefix' end, case when not ok_start then 'start_date' end,
+            case when not ok_end then 'end_date' end) as problems
+from c where not (ok_id and ok_start and ok_end)
+"""
+
+
+def _reference_sql(name: str, table: str, column, target: str, target_col: str) -> str:
+    if isinstance(column, tuple):
+        array, field = column
+        values = (f"select rtrim(e.{field}) as v from (select unnest({array}) as e from {table} "
+                  f"where deleted = 0) where e.deleted = 0")
+    else:
+        values = f"select rtrim({column}) as v from {table} where deleted = 0"
+    return f"""
+  select '{name}' as reference, count(*) as referring,
+    count(*) filter (where t.id is null) as missing,
+    count(*) filter (where t.any_live = 0) as deleted_only
+  from ({values}) r
+  left join (select rtrim({target_col}) as id, max(case when deleted = 0 then 1 else 0 end) as any_live
+             from {target} group by 1) t on t.id = r.v
+  where trim(coalesce(r.v, '')) != ''"""
+
+
+REFERENTIAL_INTEGRITY_SUMMARY_SQL = " union all ".join(_reference_sql(*ref) for ref in REFERENCES)

@@ -184,3 +184,10 @@ def approx_heavy_nodes(spark: SparkSession, data_dir: str, share: float = 0.01)
             .select("node_id", "estimated_rows"))
 
 
+
+
+# Reference SQL (DuckDB, raw tables as views) for the reports that SQL can state exactly.
+APPROX_HEAVY_NODES_SQL = """
+with c as (select rtrim(node_id) as node_id, count(*) as estimated_rows from forecast_totals group by 1)
+select * from c where estimated_rows >= 0.01 * (select count(*) from forecast_totals)
+"""

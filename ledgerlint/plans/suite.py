@@ -173,3 +173,19 @@ def suite_rerun_after_stop(spark: SparkSession, data_dir: str, stop_after: int =
     t = tables_of(spark, data_dir, verify=True)
     run_suite(spark, data_dir, out, stop_after=stop_after, tables=t)
     return run_suite(spark, data_dir, out, tables=t)
+
+
+def _suite_rule_sql() -> dict[str, str]:
+    from . import breakouts as b, budget as bu, dealsize as d, roadmap as r, targets as t
+    return {"budget_overall": bu.BUDGET_OVERALL_SQL, "budget_node": bu.BUDGET_NODE_SQL,
+            "roadmap_channel": r.ROADMAP_CHANNEL_SQL, "dealsize_seller": d.DEALSIZE_SELLER_SQL,
+            "roadmap_counts": r.ROADMAP_COUNTS_SQL, "dealsize_manager": d.DEALSIZE_MANAGER_SQL,
+            "dealsize_unassigned": d.DEALSIZE_UNASSIGNED_SQL,
+            "forecast_node_breakout": b.FORECAST_NODE_BREAKOUT_SQL,
+            "forecast_subtotal": b.FORECAST_SUBTOTAL_SQL,
+            "target_duplicates": t.TARGET_DUPLICATES_SQL, "target_amount": t.TARGET_AMOUNT_SQL}
+
+
+# Reference SQL (DuckDB, raw tables as views): each suite rule's row count.
+SUITE_COUNTS_SQL = " union all ".join(
+    f"select '{name}' as rule, count(*) as violations from ({sql})" for name, sql in _suite_rule_sql().items())

@@ -45,3 +45,11 @@ def roadmap_changes_hourly(spark: SparkSession, data_dir: str, work_dir: str | N
     if latest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(latest)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the final hourly counts.
+ROADMAP_CHANGES_HOURLY_SQL = """
+select date_trunc('hour', date_modified) as window_start, revenue_type, count(*) as changes,
+  count(*) filter (where deleted = 0) as live_changes
+from forecast_roadmap group by all
+"""

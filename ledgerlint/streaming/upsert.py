@@ -77,3 +77,28 @@ def targets_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def roadmap_facts_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current forecast_roadmap: the latest version of each fact by id."""
     return _upsert(spark, data_dir, "forecast_roadmap")
+
+
+def _latest_sql(select: str, table: str) -> str:
+    return (f"select {select} from {table} "
+            f"qualify row_number() over (partition by rtrim(id) order by date_modified desc) = 1")
+
+
+# Reference SQL (DuckDB, raw tables as views): the latest version of every row by id.
+TOTALS_CURRENT_UPSERT_SQL = _latest_sql(
+    "rtrim(id) as id, rtrim(node_id) as node_id, rtrim(fdim_date_id) as fdim_date_id, "
+    "* exclude (id, node_id, fdim_date_id)", "forecast_totals")
+TARGETS_CURRENT_UPSERT_SQL = _latest_sql(
+    "rtrim(id) as id, rtrim(node_id) as node_id, rtrim(timeperiod_id) as timeperiod_id, "
+    "* exclude (id, node_id, timeperiod_id)", "targets")
+FINANCIALS_CURRENT_UPSERT_SQL = _latest_sql(
+    "rtrim(id) as id, year, quarter, revenue_type, amount, deleted, "
+    "list_transform(budget_assignments, lambda a: struct_pack(node_id := rtrim(a.node_id), "
+    "primary_assignment := a.primary_assignment, deleted := a.deleted)) as budget_assignments, "
+    "date_modified", "financials")
+ROADMAP_FACTS_CURRENT_UPSERT_SQL = _latest_sql(
+    "rtrim(id) as id, rtrim(fdim_roadmap_id) as fdim_roadmap_id, rtrim(fdim_misc_id) as fdim_misc_id, "
+    "case when misc is null then null else struct_pack(id := rtrim(misc.id), channel_id := misc.channel_id, "
+    "deal_size_id := misc.deal_size_id, lio_indc := misc.lio_indc, deleted := misc.deleted) end as misc, "
+    "revenue_type, fact_type, rtrim(manager_roadmap_id) as manager_roadmap_id, seller_amount_usd, "
+    "manager_amount_usd, deleted, date_modified", "forecast_roadmap")

@@ -180,3 +180,16 @@ def test_target_amount_null_as_zero(spark):
                          "amount": None}],
                forecast_totals=[grand("N1", "P1   ", target_amount=D(5))])
     assert [r.target_amount for r in targets.target_amount_check(t).collect()] == ["5 ! = 0"]
+
+
+def test_period_id_format_problems(spark):
+    import datetime as dt
+    from ledgerlint.plans import integrity
+    rows = [{"id": "20170101-FQ", "cal_year": 2017, "cal_quarter": 1, "start_date": dt.date(2017, 1, 1),
+             "end_date": dt.date(2017, 3, 31)},
+            {"id": "20170401-FQ  ", "cal_year": 2017, "cal_quarter": 2, "start_date": dt.date(2017, 4, 2),
+             "end_date": dt.date(2017, 6, 29)},
+            {"id": "2017Q3", "cal_year": 2017, "cal_quarter": 3, "start_date": dt.date(2017, 7, 1),
+             "end_date": dt.date(2017, 9, 30)}]
+    got = {r.id: r.problems for r in integrity.period_id_format_check_check(tables(spark, fdim_date=rows)).collect()}
+    assert got == {"20170401-FQ": "id_prefix,start_date,end_date", "2017Q3": "id_prefix"}
