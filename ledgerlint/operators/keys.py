@@ -69,3 +69,31 @@ def compare_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def sign_word(x: Column, positive: str = "more", negative: str = "fewer") -> Column:
     return F.when(x > 0, positive).when(x < 0, negative).otherwise("")
+
+
+def number_within_key(df: DataFrame, keys: Sequence[str], order: str, weight: str,
+                      number: str = "row_number", slices: int | None = None) -> DataFrame:
+    """Running position of each row within its key in ``order`` order, where a row stands
+    for ``weight`` consecutive positions; adds ``<number>_from`` and ``<number>_to``.
+
+    A plain window sorts each key in one task, so one hot key becomes one straggler.
+    Here rows are range-partitioned on (keys, order), which splits a hot key into
+    several slices of bounded size; each slice is numbered locally, and each slice's
+    offset is the running total of the slices before it (a small per-(key, slice)
+    table). ``order`` must be unique within a key.
+    """
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(keys)
+    sliced = df.repartitionByRange(n, *keys, order).withColumn("_slice", F.spark_partition_id())
+    local = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    sliced = sliced.withColumn("_local_to", F.sum(weight).over(local))
+    totals = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_slice_total"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_slice",
+                            F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset"))
+    out = sliced.join(offsets, [*keys, "_slice"], "inner")
+    to = F.col("_offset") + F.col("_local_to")
+    return (out.withColumn(f"{number}_to", to)
+            .withColumn(f"{number}_from", to - F.col(weight) + 1)
+            .drop("_slice", "_local_to", "_offset"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from ..sources.parquet import read_raw, tables_of, trim_ids
+from ..sources.parquet import raw_tables_of, tables_of
 from ..sources.schemas import TABLES
 
 
@@ -68,7 +68,8 @@ def column_profile_check(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, data_dir, name) for name in TABLES}
+    raw = raw_tables_of(spark, data_dir)
+    return {name: raw[name] for name in TABLES}
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,8 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
     cheap at that cardinality, replaces it, again for all such tables in one job. Only
     one number per table reaches the driver.
     """
-    raw = {name: trim_ids(read_raw(spark, data_dir, name), name) for name in TABLES}
+    loaded = tables_of(spark, data_dir)
+    raw = {name: loaded[name] for name in TABLES}
 
     def first(df: DataFrame):
         return F.rtrim(F.col(f"`{df.columns[0]}`"))

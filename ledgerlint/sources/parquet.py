@@ -69,20 +69,25 @@ def load_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
 
 
 class ForecastTables(Mapping):
-    """Lazily loaded, trimmed forecast tables of one snapshot folder, by name."""
+    """Lazily loaded forecast tables of one snapshot folder, by name.
+
+    Ids are trimmed unless ``trim`` is false (values exactly as stored).
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, verify: bool = False,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, trim: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.verify = verify
+        self.trim = trim
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name not in SCHEMAS:
                 raise KeyError(name)
-            self._frames[name] = load_table(self.spark, self.data_dir, name, self.verify)
+            raw = read_raw(self.spark, self.data_dir, name, self.verify)
+            self._frames[name] = trim_ids(raw, name) if self.trim else raw
         return self._frames[name]
 
     def __iter__(self):
@@ -106,9 +111,18 @@ def tables_of(spark: SparkSession, data_dir: str, verify: bool = False) -> Forec
     The frames are lazy, so sharing them costs nothing; a folder whose files change
     must be re-read with :func:`refresh_tables`.
     """
-    key = (id(spark._jsparkSession), data_dir.rstrip("/"), verify)
+    return _snapshot(spark, data_dir, verify, True)
+
+
+def raw_tables_of(spark: SparkSession, data_dir: str) -> ForecastTables:
+    """Like :func:`tables_of`, with every value exactly as stored (ids not trimmed)."""
+    return _snapshot(spark, data_dir, False, False)
+
+
+def _snapshot(spark: SparkSession, data_dir: str, verify: bool, trim: bool) -> ForecastTables:
+    key = (id(spark._jsparkSession), data_dir.rstrip("/"), verify, trim)
     if key not in _SNAPSHOTS:
-        _SNAPSHOTS[key] = ForecastTables(spark, data_dir, verify)
+        _SNAPSHOTS[key] = ForecastTables(spark, data_dir, verify, trim=trim)
     return _SNAPSHOTS[key]
 
 

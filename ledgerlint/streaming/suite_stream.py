@@ -11,6 +11,7 @@ the stream checkpoints; the final counts equal one batch run of the suite.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,9 @@ def suite_incremental_stream(spark: SparkSession, data_dir: str, work_dir: str |
             batch.write.mode("overwrite").parquet(f"{work}/feed/{name}/batch={epoch_id:012d}")
             with lock:
                 t = _tables(spark, data_dir, work)
-                for rule in RULES_BY_TABLE[name]:
-                    _commit_count(spark, work, rule, SUITE_RULES[rule](t))
+                with ThreadPoolExecutor(max_workers=4) as pool:
+                    list(pool.map(lambda rule: _commit_count(spark, work, rule, SUITE_RULES[rule](t)),
+                                  RULES_BY_TABLE[name]))
         return handle
 
     def run(name: str) -> None:

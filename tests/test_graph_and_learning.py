@@ -91,3 +91,18 @@ def test_mined_channel_rules_hold_out_accuracy(spark):
     j = test.join(rules, learning.FEATURES)
     accuracy = j.where(F.col("channel") == F.col("learned_channel")).count() / test.count()
     assert accuracy > 0.85
+
+
+def test_number_within_key_splits_a_hot_key_and_matches_a_window(spark):
+    from pyspark.sql import Window
+    from ledgerlint.operators.keys import number_within_key
+    rng = random.Random(13)
+    # one made-up hot key holding most rows, plus a few small keys
+    rows = [("hot" if rng.random() < 0.7 else f"k{rng.randrange(5)}", f"id{i:05d}", rng.randrange(1, 4))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, id string, w int")
+    got = {(r.k, r.id): (r.n_from, r.n_to) for r in number_within_key(df, ["k"], "id", "w", "n", 6).collect()}
+    w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ref = df.withColumn("to", F.sum("w").over(w))
+    want = {(r.k, r.id): (r.to - r.w + 1, r.to) for r in ref.collect()}
+    assert got == want
