@@ -46,3 +46,22 @@ def duck(sf001):
         con.execute(f"create view {name} as select * from read_parquet('{sf001}/{name}.parquet')")
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = f"{data_root()}/odd"
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is absent")
+    return path
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    import duckdb
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"create view {name} as select * from read_parquet('{odd}/{name}.parquet')")
+    yield con
+    con.close()
