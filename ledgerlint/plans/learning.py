@@ -15,7 +15,7 @@ from ..functions.columns import live, not_blank, trimmed
 from ..sources.parquet import tables_of
 from .common import Tables
 from .dealsize import seller_rows
-from .roadmap import owner_links
+from .roadmap import DEFAULT_CHANNEL_RULES, ChannelRules, owner_links
 
 SIZES = ["SMALL", "MEDIUM", "LARGE"]
 BINS_PER_DECADE = 20
@@ -138,3 +138,39 @@ def channel_rule_mining_check(t: Tables) -> DataFrame:
 
 def channel_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_rule_mining_check(tables_of(spark, data_dir))
+
+
+def compare_mined_with_declared(examples: DataFrame, rules: ChannelRules = DEFAULT_CHANNEL_RULES) -> DataFrame:
+    """Attribute combinations whose mined channel differs from the declared rules' channel.
+
+    ``examples`` holds the ``FEATURES`` and the stored ``channel`` per row. Rows are
+    first counted per (combination, stored channel), a table whose size is bounded by
+    the attribute values, not by the data; the mined channel is the most frequent one
+    (ties to the greater name) and ``declared_share`` the share of rows that already
+    carry the declared channel.
+    """
+    counts = examples.groupBy(*FEATURES, "channel").agg(F.count(F.lit(1)).alias("_n"))
+    declared = rules.channel(F.when(F.col("partner"), F.lit("partner")).otherwise(F.lit("")),
+                             F.col("role"), F.col("brand"))
+    counts = counts.withColumn("declared_channel", declared)
+    per_combination = counts.groupBy(*FEATURES, "declared_channel").agg(
+        F.sum("_n").alias("rows"),
+        F.max_by("channel", F.struct("_n", "channel")).alias("learned_channel"),
+        F.max("_n").alias("_top"),
+        F.sum(F.when(F.col("channel") == F.col("declared_channel"), F.col("_n")).otherwise(0))
+        .alias("_declared_rows"))
+    return (per_combination.where(F.col("learned_channel") != F.col("declared_channel"))
+            .select(*FEATURES, "declared_channel", "learned_channel", "rows",
+                    (F.col("_top") / F.col("rows")).alias("confidence"),
+                    (F.col("_declared_rows") / F.col("rows")).alias("declared_share")))
+
+
+def channel_rules_mined_vs_declared_check(t: Tables, rules: ChannelRules = DEFAULT_CHANNEL_RULES) -> DataFrame:
+    """Where the channel rule mined from stored channels disagrees with the declared
+    ordered rules, per partner flag, owner role and owner brand: a review list for the
+    rule table (a wrong declared rule shows up as a high-confidence disagreement)."""
+    return compare_mined_with_declared(channel_examples(t), rules)
+
+
+def channel_rules_mined_vs_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_rules_mined_vs_declared_check(tables_of(spark, data_dir))

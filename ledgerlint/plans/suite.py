@@ -111,7 +111,7 @@ def write_summary(spark: SparkSession, out_dir: str, names: Sequence[str]) -> No
 
 def run_suite(spark: SparkSession, data_dir: str, out_dir: str,
               rules: Mapping[str, Rule] | None = None, stop_after: int | None = None,
-              tables: Tables | None = None, parallelism: int = 4) -> DataFrame:
+              tables: Tables | None = None, parallelism: int = 8) -> DataFrame:
     """Run the rules over the snapshot in ``data_dir`` and write their outputs to ``out_dir``.
 
     Tables are read with their declared schemas, verified against the files. Up to

@@ -106,3 +106,47 @@ def test_number_within_key_splits_a_hot_key_and_matches_a_window(spark):
     ref = df.withColumn("to", F.sum("w").over(w))
     want = {(r.k, r.id): (r.to - r.w + 1, r.to) for r in ref.collect()}
     assert got == want
+
+
+def _declared(partner, role, brand):
+    """The default ordered channel rules, restated for brute force."""
+    role, brand = (role or "").strip(), (brand or "").strip()
+    digital = brand in ("DIGITAL", "INSIDE")
+    if partner or role == "BUSPARTNER":
+        return "BUSPARTNER"
+    if digital and role == "COVERAGE":
+        return "TELECOV"
+    if digital and role in ("BRAND", "PRODUCT", "SOLUTION"):
+        return "TELE"
+    return "DIRECT"
+
+
+def test_mined_vs_declared_matches_brute_force(spark):
+    rng = random.Random(11)
+    roles = ["BRAND", "COVERAGE", "BUSPARTNER", "TERRITORY", None, " COVERAGE  "]
+    brands = ["DIGITAL", "FIELD", "INSIDE", None, "PARTNER "]
+    channels = ["TELE", "TELECOV", "DIRECT", "BUSPARTNER"]
+    rows = [(f"r{i}", rng.random() < 0.2, rng.choice(roles), rng.choice(brands), rng.choice(channels))
+            for i in range(2000)]
+    # A combination whose rows are all equal, so mined and declared rules agree there.
+    rows += [(f"s{i}", False, "BRAND", "DIGITAL", "TELE") for i in range(50)]
+    df = spark.createDataFrame(rows, "rm_id string, partner boolean, role string, brand string, channel string")
+    got = {(r.partner, r.role, r.brand): r for r in learning.compare_mined_with_declared(df).collect()}
+
+    groups = {}
+    for _, partner, role, brand, channel in rows:
+        groups.setdefault((partner, role, brand), []).append(channel)
+    want = {}
+    for key, chans in groups.items():
+        counts = {c: chans.count(c) for c in set(chans)}
+        top = max(counts.values())
+        learned = max(c for c, n in counts.items() if n == top)
+        declared = _declared(*key)
+        if learned != declared:
+            want[key] = (declared, learned, len(chans), top / len(chans), counts.get(declared, 0) / len(chans))
+    assert set(got) == set(want)
+    for key, (declared, learned, n, confidence, share) in want.items():
+        r = got[key]
+        assert (r.declared_channel, r.learned_channel, r.rows) == (declared, learned, n)
+        assert abs(r.confidence - confidence) < 1e-9 and abs(r.declared_share - share) < 1e-9
+    assert (False, "BRAND", "DIGITAL") not in got
