@@ -120,3 +120,26 @@ def test_sql_rules_from_a_folder(spark, sf0001):
     assert counts == {"live_targets_without_amount": expected}
     for row in spark.read.text(f"{out}/violations").collect():
         assert set(json.loads(row.value)) == {"id", "node id.x"}
+
+
+def test_suite_history_keeps_one_entry_per_run_and_compares_runs(spark, sf0001, sf001):
+    from ledgerlint.plans import history
+    root = tempfile.mkdtemp(prefix="history-")
+    hist = f"{root}/history"
+    history.record_suite_run(spark, sf0001, hist, run_id="a", out_dir=f"{root}/a")
+    history.record_suite_run(spark, sf001, hist, run_id="b", out_dir=f"{root}/b")
+    # Recording run "a" again replaces its entry instead of adding one.
+    trends = history.record_suite_run(spark, sf0001, hist, run_id="a", out_dir=f"{root}/a2").collect()
+    assert len(trends) == 2 * len(suite.SUITE_RULES)
+    by_run = {}
+    for r in trends:
+        by_run.setdefault(r.run_id, {})[r.rule] = r
+    assert set(by_run) == {"a", "b"} and set(by_run["a"]) == set(suite.SUITE_RULES)
+    first, second = sorted(by_run, key=lambda k: (next(iter(by_run[k].values())).snapshot_time, k))
+    for rule in suite.SUITE_RULES:
+        old, new = by_run[first][rule], by_run[second][rule]
+        assert old.previous_violations is None and old.change is None
+        assert new.previous_violations == old.violations
+        assert new.change == new.violations - old.violations
+    written = {r.rule: r.violations for r in spark.read.json(f"{root}/b/counts").collect()}
+    assert written == {rule: r.violations for rule, r in by_run["b"].items()}
