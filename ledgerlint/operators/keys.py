@@ -46,16 +46,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
     return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
-def latest_by_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version`` (ties: any one of them).
+def latest_by_key(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
+    """One row per ``key`` (a column or several): the row with the greatest ``version``
+    (ties: any one of them).
 
     A ``max_by`` over a struct of all other columns is an aggregate, so Spark combines
     it map-side before the shuffle; a hot key costs one partial row per task.
     """
-    others = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in others])
-    merged = df.groupBy(key).agg(F.max_by(packed, F.col(version)).alias("_row"))
-    return merged.select(key, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
+    merged = df.groupBy(*keys).agg(F.max_by(packed, F.col(version)).alias("_row"))
+    return merged.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
 
 
 def compare_counts(frames: Mapping[str, DataFrame]) -> DataFrame:

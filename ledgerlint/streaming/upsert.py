@@ -1,55 +1,97 @@
 """Current-state tables maintained from a feed of row versions (merge by id, latest wins).
 
-Each micro-batch first reduces its own rows to the latest version per id, then
-merges them with the current table and writes the result as a new ``version=``
-folder (the batch id); readers take the newest complete version. A replayed batch
-rewrites the same version from the same previous one, so a restart after a stop
-yields the same final table. Soft-deleted versions are kept as rows.
+The current table is a Parquet folder partitioned by ``id_bucket``, a hash of the id
+into a fixed number of buckets. Each micro-batch reduces its own rows to the latest
+version per id, reads only the buckets those ids fall into (partition pruning on the
+bucket column), merges them and writes them back with dynamic partition overwrite,
+so a batch rewrites the buckets it touches and leaves the rest of the table alone:
+the cost of a batch follows the batch, not the table. Soft-deleted versions are kept
+as rows.
+
+Latest-wins merging is idempotent, so a batch replayed after a stop (the stream
+checkpoint had not recorded it) merges to the same rows, and a restart gives the
+same final table. Spark commits a dynamic overwrite by replacing each touched
+bucket folder in turn; readers should read between batches, and a driver lost in
+the middle of that replacement loop needs the bucket rebuilt from the feed. Where
+readers must run during writes, use a table format with snapshot isolation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..operators.keys import latest_by_key
 from ..session import new_work_dir
-from ..sources.fs import exists, list_names
+from ..sources.fs import exists
 from ..sources.schemas import SCHEMAS
 from .feed import run_to_end, stream_table
 
+BUCKET = "id_bucket"
+# Size buckets at roughly 1 GB each (table size / 1 GB); a batch rewrites the buckets
+# its ids fall into, and the count is fixed for the life of the table.
+DEFAULT_BUCKETS = 64
 
-def _version_before(spark: SparkSession, table_dir: str, epoch_id: int) -> str | None:
-    versions = [n for n in list_names(spark, table_dir) if n.startswith("version=")
-                and int(n.split("=", 1)[1]) < epoch_id]
-    for name in reversed(versions):
-        if exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            return f"{table_dir}/{name}"
-    return None
+
+def id_bucket(key: Column, buckets: int) -> Column:
+    """The bucket of an id: a 64-bit hash modulo the bucket count."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _stored_schema(name: str) -> StructType:
+    return StructType(SCHEMAS[name].fields + [StructField(BUCKET, IntegerType())])
+
+
+def current_path(table_dir: str) -> str:
+    return f"{table_dir}/current"
 
 
 def read_current(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """The newest complete version of a merged table (empty before the first batch)."""
-    latest = _version_before(spark, table_dir, 1 << 62)
-    if latest is None:
+    """The merged table (empty before the first batch), without its bucket column."""
+    path = current_path(table_dir)
+    if not exists(spark, path):
         return spark.createDataFrame([], SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(latest)
+    return spark.read.schema(_stored_schema(name)).parquet(path).drop(BUCKET)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, name: str, table_dir: str,
+                key: str = "id", version: str = "date_modified",
+                buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one batch of row versions into the current table in ``table_dir``."""
+    columns = [f.name for f in SCHEMAS[name].fields]
+    incoming = (latest_by_key(batch.select(*columns), key, version)
+                .withColumn(BUCKET, id_bucket(F.col(key), buckets))).persist()
+    try:
+        # At most ``buckets`` small integers reach the driver; they become a static
+        # partition filter, so only the touched bucket folders are listed and read.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        path = current_path(table_dir)
+        rows = incoming
+        if exists(spark, path):
+            current = (spark.read.schema(_stored_schema(name)).parquet(path)
+                       .where(F.col(BUCKET).isin(touched)))
+            rows = current.unionByName(incoming)
+        # One shuffle on the bucket serves both the merge (grouping by bucket and id is
+        # satisfied by it) and the write: each bucket is written by one task, one file.
+        merged = latest_by_key(rows.repartition(BUCKET), [BUCKET, key], version)
+        (merged.select(*columns, BUCKET).write.partitionBy(BUCKET)
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
+    finally:
+        incoming.unpersist()
 
 
 def upsert_stream(spark: SparkSession, data_dir: str, name: str, table_dir: str,
                   key: str = "id", version: str = "date_modified",
+                  buckets: int = DEFAULT_BUCKETS,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge the feed of table ``name`` into the current table in ``table_dir``."""
+    """Merge the feed of table ``name`` into the current table in ``table_dir``; returns it."""
     feed = stream_table(spark, data_dir, name, max_files_per_trigger)
-    columns = feed.columns
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        incoming = latest_by_key(batch, key, version)
-        previous = _version_before(spark, table_dir, epoch_id)
-        if previous is not None:
-            current = spark.read.schema(SCHEMAS[name]).parquet(previous)
-            incoming = latest_by_key(current.unionByName(incoming), key, version)
-        incoming.select(*columns).write.mode("overwrite").parquet(
-            f"{table_dir}/version={epoch_id:012d}")
+        merge_batch(spark, batch, name, table_dir, key, version, buckets)
 
     run_to_end(feed.writeStream.foreachBatch(merge), f"{table_dir}/_checkpoint")
     return read_current(spark, table_dir, name)

@@ -143,3 +143,26 @@ def test_suite_history_keeps_one_entry_per_run_and_compares_runs(spark, sf0001,
         assert new.change == new.violations - old.violations
     written = {r.rule: r.violations for r in spark.read.json(f"{root}/b/counts").collect()}
     assert written == {rule: r.violations for rule, r in by_run["b"].items()}
+
+
+def test_upsert_rewrites_only_touched_buckets_and_replays_cleanly(spark, sf0001):
+    from ledgerlint.streaming.upsert import BUCKET, current_path, merge_batch, read_current
+    rows = load_table(spark, sf0001, "targets")
+    table_dir = tempfile.mkdtemp(prefix="current-")
+    merge_batch(spark, rows, "targets", table_dir, buckets=16)
+    path = current_path(table_dir)
+    before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith(BUCKET)}
+    # A later version of one target: only its bucket may be rewritten.
+    one = rows.orderBy("id").limit(1)
+    later = one.withColumn("date_modified", F.lit(datetime.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    later = later.withColumn("amount", F.lit(Decimal(123456789)).cast("decimal(18,0)"))
+    merge_batch(spark, later, "targets", table_dir, buckets=16)
+    merge_batch(spark, later, "targets", table_dir, buckets=16)
+    after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith(BUCKET)}
+    changed = [d for d in before if before[d] != after[d]]
+    assert len(changed) == 1 and set(after) == set(before)
+    assert all(len([f for f in files if f.endswith(".parquet")]) == 1 for files in after.values())
+    merged = read_current(spark, table_dir, "targets")
+    expected = latest_by_key(rows.unionByName(later), "id", "date_modified")
+    assert merged.count() == expected.count()
+    assert merged.exceptAll(expected).count() == 0
