@@ -3,9 +3,11 @@
 The closure is computed breadth-first and semi-naively: each round joins only the
 pairs found in the previous round with the edges and anti-joins what is already
 known, so every pair is produced at its shortest distance and the loop stops after
-as many rounds as the longest shortest path (cycles included). Every round's
-result is checkpointed to the session's checkpoint folder, which cuts the lineage
-and survives the loss of an executor. The driver only counts rows per round.
+as many rounds as the longest shortest path (cycles included). Every round's new
+rows are checkpointed once to the session's checkpoint folder, which cuts the
+lineage and survives the loss of an executor; what is known so far is the union of
+those round outputs, so no row is written twice. The driver only learns whether a
+round found anything.
 """
 
 from __future__ import annotations
@@ -21,6 +23,13 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def ancestor_closure(edges: DataFrame, parent: str = "parent", child: str = "child") -> DataFrame:
     """(node, ancestor, distance) for every ancestor reaching node along one or more edges.
 
@@ -28,18 +37,19 @@ def ancestor_closure(edges: DataFrame, parent: str = "parent", child: str = "chi
     ancestor. ``edges`` should be distinct.
     """
     e = edges.select(F.col(parent).alias("_p"), F.col(child).alias("_c"))
-    known = _materialize(e.select(F.col("_c").alias("node"), F.col("_p").alias("ancestor"),
-                                  F.lit(1).alias("distance")).distinct())
-    frontier = known
+    frontier = _materialize(e.select(F.col("_c").alias("node"), F.col("_p").alias("ancestor"),
+                                     F.lit(1).alias("distance")).distinct())
+    rounds = [frontier]
     distance = 1
     while True:
+        known = _union_all(rounds)
         step = (frontier.join(e, frontier["node"] == e["_p"], "inner")
                 .select(e["_c"].alias("node"), frontier["ancestor"]).distinct())
         new = step.join(known.select("node", "ancestor"), ["node", "ancestor"], "left_anti")
         new = _materialize(new.withColumn("distance", F.lit(distance + 1)))
         if new.isEmpty():
             return known
-        known = _materialize(known.unionByName(new))
+        rounds.append(new)
         frontier = new
         distance += 1
 
@@ -64,17 +74,18 @@ def levels_from_roots(edges: DataFrame, parent: str = "parent", child: str = "ch
     children = e.select(F.col("_c").alias("node_id")).distinct()
     parents = e.select(F.col("_p").alias("node_id")).distinct()
     roots = nodes.join(children, "node_id", "left_anti")
-    known = _materialize(roots.withColumn("level", F.lit(0)))
-    frontier = known
+    frontier = _materialize(roots.withColumn("level", F.lit(0)))
+    rounds = [frontier]
     level = 0
     while True:
+        known = _union_all(rounds)
         step = (frontier.join(e, frontier["node_id"] == e["_p"], "inner")
                 .select(e["_c"].alias("node_id")).distinct())
         new = step.join(known.select("node_id"), "node_id", "left_anti")
         new = _materialize(new.withColumn("level", F.lit(level + 1)))
         if new.isEmpty():
             break
-        known = _materialize(known.unionByName(new))
+        rounds.append(new)
         frontier = new
         level += 1
     leaf = F.col("p.node_id").isNull()
