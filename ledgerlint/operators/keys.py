@@ -29,21 +29,22 @@ def reference_status(referring: DataFrame, key: str, targets: DataFrame, target_
     return joined.withColumn("status", status).drop("_tkey", "_any_live")
 
 
-def surplus_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+def surplus_duplicates(df: DataFrame, keys: Sequence[str], order: str,
                        number: str = "row_count") -> DataFrame:
-    """Number the rows of each key group in ``order_by`` order and keep those above 1.
+    """(keys, order, number) for every row of a key group after the first in ``order``
+    order: a group of n rows yields n - 1 rows numbered 2..n.
 
-    A group of n rows yields n - 1 rows numbered 2..n. The window sorts within each
-    key's partition; the number of rows per key is the data's own, never capped.
+    Rows sharing (keys, order) are first counted (a map-side combined aggregate); the
+    distinct values are numbered by :func:`number_within_key`, which splits a hot key
+    into range slices rather than sorting it in one task, and a value's copies take
+    consecutive numbers when expanded again. The group sizes are the data's own.
     """
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn(number, F.row_number().over(w)).where(F.col(number) > 1)
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """The first row of each key group in ``order_by`` order."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    keys = list(keys)
+    per_value = df.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_copies"))
+    ranked = number_within_key(per_value, keys, order, "_copies", "_n")
+    numbered = ranked.select(*keys, order, F.explode(F.sequence(
+        F.col("_n_from").cast("bigint"), F.col("_n_to").cast("bigint"))).alias(number))
+    return numbered.where(F.col(number) > 1)
 
 
 def latest_by_key(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:

@@ -150,3 +150,17 @@ def test_mined_vs_declared_matches_brute_force(spark):
         assert (r.declared_channel, r.learned_channel, r.rows) == (declared, learned, n)
         assert abs(r.confidence - confidence) < 1e-9 and abs(r.declared_share - share) < 1e-9
     assert (False, "BRAND", "DIGITAL") not in got
+
+
+def test_surplus_duplicates_matches_brute_force_with_a_hot_key(spark):
+    from ledgerlint.operators.keys import surplus_duplicates
+    rng = random.Random(3)
+    rows = [("hot" if rng.random() < 0.4 else f"k{rng.randrange(30)}", f"id{rng.randrange(400):04d}")
+            for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k string, id string")
+    got = sorted(tuple(r) for r in surplus_duplicates(df, ["k"], "id", "n").collect())
+    want = []
+    for key in {k for k, _ in rows}:
+        ids = sorted(i for k, i in rows if k == key)
+        want += [(key, i, n) for n, i in enumerate(ids, start=1) if n > 1]
+    assert got == sorted(want)
