@@ -21,12 +21,21 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "ledgerlint",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with ledgerlint's defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "ledgerlint",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with ledgerlint's defaults.
+
+    ``master`` and ``shuffle_partitions`` are left to the cluster's own settings unless
+    given. Size ``spark.sql.shuffle.partitions`` for the largest shuffle (its bytes over
+    roughly 200 MB; tens of thousands at 100 TB): adaptive execution coalesces small
+    partitions at run time but never splits a partition that is too large.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
