@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import diff_text, empty_or_null, live, not_blank, sorted_join
 from ..operators.pairs import differing_pairs
+from ..session import checkpointed
 from ..sources.parquet import tables_of
 from .common import Tables
 
@@ -55,9 +56,11 @@ def dealsize_seller_check(t: Tables) -> DataFrame:
     non-owner on the same line item. Two owners give a row in each order.
 
     Pairs are built by :func:`differing_pairs`, an equi-join on the group keys and the
-    other side's deal size, so agreeing roadmaps of a huge deal are never paired.
+    other side's deal size, so agreeing roadmaps of a huge deal are never paired. The
+    enriched seller rows feed six branches of those joins, so they are computed once
+    and written to the checkpoint folder.
     """
-    s = seller_rows(t).select(*SELLER_COLUMNS)
+    s = checkpointed(seller_rows(t).select(*SELLER_COLUMNS))
     owners = s.where(F.col("lio_indc") == 1)
     others = s.where(F.col("lio_indc") == 0)
     keys = ["opportunity_id", "revenue_type", "group_id"]
@@ -82,9 +85,10 @@ def dealsize_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dealsize_manager_check(t: Tables) -> DataFrame:
     """Manager roadmaps whose deal size differs from the owner seller roadmap's on the same
-    line item and revenue type."""
-    b = base_rows(t).select("opportunity_id", "revenue_type", "rli_id", "roadmap", "dealsize",
-                            "lio_indc", "manager_roadmap_id", "manager_amount_usd")
+    line item and revenue type. The base rows feed both sides of the pair join and are
+    computed once (written to the checkpoint folder)."""
+    b = checkpointed(base_rows(t).select("opportunity_id", "revenue_type", "rli_id", "roadmap", "dealsize",
+                                         "lio_indc", "manager_roadmap_id", "manager_amount_usd"))
     managers = b.where(not_blank("manager_roadmap_id"))
     owners = b.where(empty_or_null("manager_roadmap_id") & (F.col("lio_indc") == 1))
     pairs = differing_pairs(managers, owners, ["rli_id", "revenue_type"], "dealsize", "m_", "o_")
