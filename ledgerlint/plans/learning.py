@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import live, not_blank, trimmed
+from ..session import checkpointed
 from ..sources.parquet import tables_of
 from .common import Tables
 from .dealsize import seller_rows
@@ -80,7 +81,8 @@ def dealsize_threshold_fit_check(t: Tables) -> DataFrame:
     """Deals whose stored owner deal size disagrees with amount thresholds learned per
     revenue type and deal-size group from all deals' summed owner amounts."""
     by = ["revenue_type", "group_id"]
-    deals = deal_amounts(t)
+    # Deals are both the training data and the rows checked: computed once, one row per deal.
+    deals = checkpointed(deal_amounts(t))
     fitted = apply_size_thresholds(deals, fit_size_thresholds(deals, by), by)
     return (fitted.where(F.col("fitted_size") != F.col("stored_size"))
             .select("opportunity_id", "revenue_type", "group_id", "deal_amount", "stored_size",
@@ -125,7 +127,8 @@ def mine_channel_rules(examples: DataFrame, min_rows: int = 1) -> DataFrame:
 def channel_rule_mining_check(t: Tables) -> DataFrame:
     """Roadmaps whose stored channel disagrees with the channel rule mined from all
     roadmaps sharing their partner flag, owner role and owner brand."""
-    examples = channel_examples(t)
+    # The examples (a five-table join) are mined and then checked: computed once.
+    examples = checkpointed(channel_examples(t))
     rules = mine_channel_rules(examples)
     rules = rules.select(*[F.col(c).alias("r_" + c) for c in FEATURES], "learned_channel",
                          "confidence", "rows")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from ..sources.parquet import raw_tables_of, tables_of
-from ..sources.schemas import TABLES
+from ..sources.schemas import SCHEMAS, TABLES
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -80,24 +80,28 @@ def duplicate_rows_check(raw: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct whole rows, repeated rows, first-column values on several
     rows and first-column values carried by different whole rows.
 
-    Whole rows are grouped once (a map-side combined aggregate, nested fields
-    included); the id-level figures come from grouping those distinct rows again.
+    One chain per table: whole rows are grouped (map-side combined, nested fields
+    included), those groups are grouped again by the first column (NULL forming a
+    group that no id figure counts), and one global aggregate reads the figures off.
     """
     frames = []
     for name, df in raw.items():
-        first = df.columns[0]
+        first = F.col(f"`{df.columns[0]}`")
         rows = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-        per_id = (rows.where(F.col(f"`{first}`").isNotNull()).groupBy(F.col(f"`{first}`"))
-                  .agg(F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_versions")))
-        totals = rows.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("rows"),
-                          F.count(F.lit(1)).alias("distinct_rows"))
-        ids = per_id.agg(F.coalesce(F.sum((F.col("_rows") > 1).cast("long")), F.lit(0)).alias("repeated_ids"),
-                         F.coalesce(F.sum((F.col("_versions") > 1).cast("long")), F.lit(0))
-                         .alias("conflicting_ids"))
-        frames.append(totals.crossJoin(ids).select(
-            F.lit(name).alias("table_name"), "rows", "distinct_rows",
-            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-            "repeated_ids", "conflicting_ids"))
+        per_id = rows.groupBy(first.alias("_id")).agg(
+            F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
+        is_id = F.col("_id").isNotNull()
+        frames.append(per_id.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum("_versions"), F.lit(0)).alias("distinct_rows"),
+            F.coalesce(F.sum((is_id & (F.col("_rows") > 1)).cast("long")), F.lit(0)).alias("repeated_ids"),
+            F.coalesce(F.sum((is_id & (F.col("_versions") > 1)).cast("long")), F.lit(0))
+            .alias("conflicting_ids"))
+            .select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows"),
+                    F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
+                    (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
+                    F.col("repeated_ids").cast("bigint").alias("repeated_ids"),
+                    F.col("conflicting_ids").cast("bigint").alias("conflicting_ids")))
     return _union_all(frames)
 
 
@@ -108,20 +112,24 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_forecast_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every table with its declared schema (verified against the files), trim its
     ids, register it as a view under its own name, and report rows, live rows and
-    repeated rows (whole rows compared after trimming)."""
+    repeated rows (whole rows compared after trimming).
+
+    Each table is read once: whole rows are grouped with their copy counts (combined
+    map-side), and one global aggregate over the groups gives all three figures.
+    """
     t = tables_of(spark, data_dir, verify=True)
     t.register()
     frames = []
     for name in TABLES:
         df = t[name]
-        live = (F.sum((F.col("deleted") == 0).cast("long")) if "deleted" in df.columns
-                else F.lit(None).cast("long"))
-        counts = df.agg(F.count(F.lit(1)).alias("rows"), live.alias("live_rows"))
-        distinct = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).count().agg(
-            F.count(F.lit(1)).alias("distinct_rows"))
-        frames.append(counts.crossJoin(distinct).select(
-            F.lit(name).alias("table_name"), "rows", "live_rows",
-            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows")))
+        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+        live = (F.sum(F.when(F.col("deleted") == 0, F.col("_c")).otherwise(0)) if "deleted" in df.columns
+                else F.lit(None))
+        frames.append(groups.agg(
+            F.coalesce(F.sum("_c"), F.lit(0)).alias("rows"),
+            live.cast("bigint").alias("live_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+            .select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows"),
+                    "live_rows", (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows")))
     return _union_all(frames)
 
 
@@ -196,3 +204,19 @@ APPROX_HEAVY_NODES_SQL = """
 with c as (select rtrim(node_id) as node_id, count(*) as estimated_rows from forecast_totals group by 1)
 select * from c where estimated_rows >= 0.01 * (select count(*) from forecast_totals)
 """
+
+
+def _duplicate_rows_sql(table: str, first: str) -> str:
+    return f"""
+select '{table}' as table_name, (select count(*) from {table}) as rows,
+  (select count(*) from (select distinct * from {table})) as distinct_rows,
+  (select count(*) from {table}) - (select count(*) from (select distinct * from {table})) as repeated_rows,
+  (select count(*) from (select {first} from {table} where {first} is not null
+                         group by {first} having count(*) > 1)) as repeated_ids,
+  (select count(*) from (select {first} from (select distinct * from {table})
+                         where {first} is not null group by {first} having count(*) > 1)) as conflicting_ids
+"""
+
+
+DUPLICATE_ROWS_REPORT_SQL = " union all ".join(
+    _duplicate_rows_sql(name, SCHEMAS[name].fields[0].name) for name in TABLES)

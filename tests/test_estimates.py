@@ -57,3 +57,20 @@ def test_heavy_nodes_include_every_one_percent_node(spark, odd, duck_odd):
             assert node not in got
     for node, est in got.items():
         assert abs(est - exact[node]) <= 0.005 * total
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_snapshot_report_matches_plain_counts(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    from ledgerlint.sources.parquet import load_table
+    path = request.getfixturevalue(folder)
+    got = {r.table_name: r for r in profiling.load_forecast_snapshot(spark, path).collect()}
+    assert list(got) == list(TABLES)
+    for name in TABLES:
+        df = load_table(spark, path, name)
+        rows = df.count()
+        live = df.where(F.col("deleted") == 0).count() if "deleted" in df.columns else None
+        assert (got[name].rows, got[name].live_rows, got[name].repeated_rows) == (
+            rows, live, rows - df.distinct().count()), name
+        assert spark.table(name).count() == rows
