@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import diff_delta_text, differs, is_grand_total, live, marker
 from ..operators.graph import descendant_leaves
+from .hierarchy import ANCESTOR_WALKS_SQL
 from ..operators.reconcile import missing_groups, reconcile_aggregate
 from ..sources.parquet import tables_of
 from .common import (Tables, budget_detail, grand_totals, live_edges, live_periods,
@@ -297,3 +298,28 @@ from forecast_totals
 where deleted = 0 and breakout_1_key = 'TOTAL' and breakout_2_key = 'TOTAL'
   and breakout_3_key = 'TOTAL' and budget_amount is not null and target_amount is not null
 """
+
+
+BUDGET_ROLLUP_ALL_LEVELS_SQL = f"""
+{ANCESTOR_WALKS_SQL},
+nodes as (select parent as node from e union select child from e),
+leaves as (select node from nodes where node not in (select parent from e)),
+below as (select distinct w.ancestor as node, w.node as leaf from w join leaves l on l.node = w.node),
+g as (select rtrim(node_id) as node_id, rtrim(fdim_date_id) as fdim_date_id, revenue_type,
+             sum(budget_amount) as budget
+      from forecast_totals
+      where deleted = 0 and breakout_1_key = 'TOTAL' and breakout_2_key = 'TOTAL'
+        and breakout_3_key = 'TOTAL' and budget_amount is not null
+      group by all),
+sums as (select b.node, g.fdim_date_id, g.revenue_type, sum(g.budget) as leaves_sum
+         from below b join g on g.node_id = b.leaf group by all),
+counts as (select node, count(*) as leaves from below group by node),
+stored as (select * from g where node_id in (select parent from e))
+select s.node_id, s.fdim_date_id, s.revenue_type, s.budget as stored,
+       coalesce(x.leaves_sum, 0) as leaves_sum, coalesce(x.leaves_sum, 0) - s.budget as delta,
+       coalesce(c.leaves, 0) as leaves
+from stored s
+left join sums x on x.node = s.node_id and x.fdim_date_id = s.fdim_date_id and x.revenue_type = s.revenue_type
+left join counts c on c.node = s.node_id
+where coalesce(x.leaves_sum, 0) <> s.budget
+"""

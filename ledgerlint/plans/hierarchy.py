@@ -62,7 +62,7 @@ _EDGES_SQL = """
   from node_domain where deleted = 0
 """
 
-_WALKS_SQL = f"""
+ANCESTOR_WALKS_SQL = f"""
 with recursive e as ({_EDGES_SQL}),
 n as (select count(*) as k from (select parent as x from e union select child from e)),
 w(node, ancestor, distance) as (
@@ -73,12 +73,12 @@ w(node, ancestor, distance) as (
 """
 
 HIERARCHY_ANCESTORS_SQL = f"""
-{_WALKS_SQL}
+{ANCESTOR_WALKS_SQL}
 select node as node_id, ancestor as ancestor_id, min(distance)::int as distance from w group by 1, 2
 """
 
 HIERARCHY_CYCLES_SQL = f"""
-{_WALKS_SQL}
+{ANCESTOR_WALKS_SQL}
 select node as node_id, min(distance)::int as cycle_length from w where node = ancestor group by 1
 """
 

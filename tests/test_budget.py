@@ -30,3 +30,9 @@ def test_budget_quarter_rollup_matches_sql(spark, sf001, duck):
 
 def test_budget_target_gap_matches_sql(spark, sf001, duck):
     assert_same_bag(budget.budget_target_gap(spark, sf001), duck, budget.BUDGET_TARGET_GAP_SQL)
+
+
+def test_budget_rollup_all_levels_matches_sql(spark, sf001, duck):
+    n = assert_same_bag(budget.budget_rollup_all_levels(spark, sf001), duck,
+                        budget.BUDGET_ROLLUP_ALL_LEVELS_SQL)
+    assert n > 0
