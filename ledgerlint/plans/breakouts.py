@@ -16,7 +16,9 @@ from ..functions.columns import NODEID, live
 from ..operators.reconcile import any_message, measure_messages, unpivot_differences
 from ..sources.parquet import tables_of
 from ..sources.schemas import MEASURES
-from .common import Tables, grand_totals, node_breakout_parents, node_breakouts
+from ..operators.graph import descendant_leaves
+from .common import Tables, grand_totals, live_edges, node_breakout_parents, node_breakouts
+from .hierarchy import ANCESTOR_WALKS_SQL
 
 KEYS = ["fdim_date_id", "revenue_type"]
 
@@ -143,6 +145,44 @@ def totals_breakout_config_mismatch(spark: SparkSession, data_dir: str) -> DataF
     return totals_breakout_config_mismatch_check(tables_of(spark, data_dir))
 
 
+def forecast_rollup_all_levels_check(t: Tables) -> DataFrame:
+    """Every ancestor's grand-total forecast measures against the summed grand totals of
+    all leaf nodes beneath it, across all hierarchy levels: one row per ancestor, period,
+    revenue type and measure whose stored value differs from its leaves' sum.
+
+    The sixteen measures travel side by side through the leaf join and the per-ancestor
+    sums (one row per key, combined map-side, so the catch-all node costs one partial row
+    per task) and are unpivoted only for the final comparison. A measure that is NULL on
+    every grand-total row of a key is not compared; NULL leaf values add nothing.
+    """
+    edges = live_edges(t)
+    leaves_of = descendant_leaves(edges)  # (node, leaf), each leaf once per ancestor
+    keys = ["fdim_date_id", "revenue_type"]
+    totals = (grand_totals(t).groupBy("node_id", *keys)
+              .agg(*[F.sum(m).alias(m) for m in MEASURES]))
+    leaf_totals = totals.withColumnRenamed("node_id", "leaf")
+    sums = (leaves_of.join(leaf_totals, "leaf", "inner").groupBy("node", *keys)
+            .agg(*[F.sum(m).alias("l_" + m) for m in MEASURES]))
+    parents = edges.select(F.col("parent").alias("node")).distinct()
+    stored = totals.join(parents, totals["node_id"] == parents["node"], "left_semi")
+    j = stored.join(sums, (stored["node_id"] == sums["node"]) & (stored["fdim_date_id"] == sums["fdim_date_id"])
+                    & (stored["revenue_type"] == sums["revenue_type"]), "left")
+    j = j.select(stored["node_id"], stored["fdim_date_id"], stored["revenue_type"],
+                 *[stored[m].alias("s_" + m) for m in MEASURES],
+                 *[F.coalesce(sums["l_" + m], F.lit(0)).cast("decimal(28,0)").alias("l_" + m) for m in MEASURES])
+    long = unpivot_differences(j, ["node_id", *keys], MEASURES, "s_", "l_", "stored", "leaves_sum")
+    leaf_counts = leaves_of.groupBy("node").agg(F.count(F.lit(1)).alias("leaves"))
+    out = long.join(leaf_counts, long["node_id"] == leaf_counts["node"], "left")
+    return out.select("node_id", *keys, "measure", F.col("stored").cast("decimal(28,0)").alias("stored"),
+                      F.col("leaves_sum").cast("decimal(28,0)").alias("leaves_sum"),
+                      (F.col("leaves_sum") - F.col("stored")).cast("decimal(29,0)").alias("delta"),
+                      F.coalesce(F.col("leaves"), F.lit(0)).cast("bigint").alias("leaves"))
+
+
+def forecast_rollup_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_rollup_all_levels_check(tables_of(spark, data_dir))
+
+
 _MEASURE_LIST = ", ".join(MEASURES)
 
 _BREAKOUTS_SQL = f"""
@@ -239,3 +279,30 @@ select r.node_id, r.level,
 from r left join n on n.id = r.node_id
 where n.id is null or (r.level = 1 and n.e1 != 1) or (r.level = 2 and n.e2 != 1)
 """
+
+
+FORECAST_ROLLUP_ALL_LEVELS_SQL = f"""
+{ANCESTOR_WALKS_SQL},
+nodes as (select parent as node from e union select child from e),
+leaves as (select node from nodes where node not in (select parent from e)),
+below as (select distinct w.ancestor as node, w.node as leaf from w join leaves l on l.node = w.node),
+g as (select rtrim(node_id) as node_id, rtrim(fdim_date_id) as fdim_date_id, revenue_type, measure,
+             sum(value) as value
+      from (unpivot (select * from forecast_totals
+                     where deleted = 0 and breakout_1_key = 'TOTAL' and breakout_2_key = 'TOTAL'
+                       and breakout_3_key = 'TOTAL')
+            on {_MEASURE_LIST} into name measure value value)
+      group by all),
+sums as (select b.node, g.fdim_date_id, g.revenue_type, g.measure, sum(g.value) as leaves_sum
+         from below b join g on g.node_id = b.leaf group by all),
+counts as (select node, count(*) as leaves from below group by node),
+stored as (select * from g where node_id in (select parent from e))
+select s.node_id, s.fdim_date_id, s.revenue_type, s.measure, s.value as stored,
+       coalesce(x.leaves_sum, 0) as leaves_sum, coalesce(x.leaves_sum, 0) - s.value as delta,
+       coalesce(c.leaves, 0) as leaves
+from stored s
+left join sums x on x.node = s.node_id and x.fdim_date_id = s.fdim_date_id
+  and x.revenue_type = s.revenue_type and x.measure = s.measure
+left join counts c on c.node = s.node_id
+where coalesce(x.leaves_sum, 0) <> s.value
+"""
