@@ -193,3 +193,29 @@ def test_period_id_format_problems(spark):
              "end_date": dt.date(2017, 9, 30)}]
     got = {r.id: r.problems for r in integrity.period_id_format_check_check(tables(spark, fdim_date=rows)).collect()}
     assert got == {"20170401-FQ": "id_prefix,start_date,end_date", "2017Q3": "id_prefix"}
+
+
+def test_forecast_rollup_counts_a_leaf_once_and_skips_null_measures(spark):
+    from ledgerlint.plans import breakouts
+    # Diamond: R -> A -> L, R -> B -> L and A -> M; L is reached from R by two paths.
+    edges = [{"node_id": p, "domain_value": c} for p, c in
+             [("R", "A"), ("R", "B"), ("A", "L"), ("B", "L"), ("A", "M"), ("A", "M")]]
+    t = tables(spark, node_domain=edges, forecast_totals=[
+        grand("R", swon=D(10), ssol=None, satr=D(7)),
+        grand("A", swon=D(10), ssol=D(5), satr=D(7)),
+        grand("B", swon=D(3)),
+        grand("L", swon=D(4), ssol=D(5)),
+        grand("M", swon=D(6), ssol=None, satr=D(7), deleted=1),
+    ])
+    got = {(r.node_id, r.measure): (r.stored, r.leaves_sum, r.delta, r.leaves)
+           for r in breakouts.forecast_rollup_all_levels_check(t).collect()}
+    # Leaves are L and M; M's only total is soft-deleted, so it adds nothing. L adds 4 to R once,
+    # not once per path. R: swon 10 vs 4, ssol NULL on R (not compared), satr 7 vs 0.
+    # A: swon 10 vs 4, ssol 5 agrees, satr 7 vs 0. B: swon 3 vs 4.
+    assert got == {
+        ("R", "satr"): (D(7), D(0), D(-7), 2),
+        ("A", "satr"): (D(7), D(0), D(-7), 2),
+        ("B", "swon"): (D(3), D(4), D(1), 1),
+        ("R", "swon"): (D(10), D(4), D(-6), 2),
+        ("A", "swon"): (D(10), D(4), D(-6), 2),
+    }
