@@ -62,12 +62,11 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], version: str) -> Data
 
 
 def compare_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One row holding the row count of each named frame (global aggregates side by side)."""
-    counted = [df.agg(F.count(F.lit(1)).alias(name)) for name, df in frames.items()]
-    out = counted[0]
-    for other in counted[1:]:
-        out = out.crossJoin(other)
-    return out
+    """One row holding the row count of each named frame: the first frame's global count,
+    with the others' counts as scalar subqueries (each evaluated once, no join)."""
+    (first_name, first), *others = frames.items()
+    return first.agg(F.count(F.lit(1)).alias(first_name)).select(
+        first_name, *[df.agg(F.count(F.lit(1))).scalar().alias(name) for name, df in others])
 
 
 def sign_word(x: Column, positive: str = "more", negative: str = "fewer") -> Column:

@@ -187,13 +187,13 @@ def approx_heavy_nodes(spark: SparkSession, data_dir: str, share: float = 0.01)
     """Nodes holding at least ``share`` of all forecast_totals rows, with their row counts.
 
     Per-node counts are combined map-side before the shuffle, so the count is exact at
-    the cost of one row per node and task; the total comes from the same aggregate.
+    the cost of one row per node and task; the total is a scalar subquery over the same
+    aggregate (its shuffle is reused), evaluated once.
     """
     ft = tables_of(spark, data_dir)["forecast_totals"]
     per_node = ft.groupBy("node_id").agg(F.count(F.lit(1)).alias("estimated_rows"))
-    total = per_node.agg(F.sum("estimated_rows").alias("_total"))
-    return (per_node.crossJoin(total)
-            .where(F.col("estimated_rows") >= F.col("_total") * share)
+    total = per_node.agg(F.sum("estimated_rows")).scalar()
+    return (per_node.where(F.col("estimated_rows") >= total * share)
             .select("node_id", "estimated_rows"))
 
 
