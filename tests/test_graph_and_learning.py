@@ -164,3 +164,13 @@ def test_surplus_duplicates_matches_brute_force_with_a_hot_key(spark):
         ids = sorted(i for k, i in rows if k == key)
         want += [(key, i, n) for n, i in enumerate(ids, start=1) if n > 1]
     assert got == sorted(want)
+
+
+def test_compare_counts_one_row_with_empty_and_repeated_frames(spark):
+    from ledgerlint.operators.keys import compare_counts
+    a = spark.createDataFrame([("x",), ("x",), (None,)], "v string")
+    b = spark.createDataFrame([], "v string")
+    c = spark.range(5)
+    rows = compare_counts({"a": a, "b": b, "c": c}).collect()
+    assert [tuple(r) for r in rows] == [(3, 0, 5)]
+    assert rows[0].__fields__ == ["a", "b", "c"]
