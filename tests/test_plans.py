@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlint.plans import breakouts, budget, dealsize, integrity, roadmap, targets
+from ledgerlint.plans import breakouts, budget, dealsize, integrity, profiling, roadmap, targets
 
 
 def _plan(df) -> str:
@@ -12,7 +12,9 @@ def _plan(df) -> str:
 CHECKS = [budget.budget_overall, budget.budget_node, roadmap.roadmap_channel, dealsize.dealsize_seller,
           dealsize.dealsize_manager, dealsize.dealsize_unassigned, breakouts.forecast_node_breakout,
           breakouts.forecast_subtotal, targets.target_duplicates, targets.target_amount,
-          integrity.referential_integrity_summary]
+          integrity.referential_integrity_summary, roadmap.roadmap_counts, profiling.approx_heavy_nodes,
+          profiling.duplicate_rows_report, profiling.load_forecast_snapshot,
+          budget.budget_rollup_all_levels, breakouts.forecast_rollup_all_levels]
 
 
 @pytest.mark.parametrize("query", CHECKS, ids=[q.__name__ for q in CHECKS])
