@@ -164,6 +164,7 @@ def identify_languages(docs: DataFrame, parser: CrossParser) -> DataFrame:
             phrase = np.zeros(len(texts))
             if lettered.any():
                 found, lengths = parser.phrases(texts)
+                found = np.maximum(found, 1)  # empty texts have no phrase
                 cost = found * np.array(parser.bits)[:, None]
                 best = cost.argmin(axis=0)
                 ranked = np.sort(cost, axis=0)
