@@ -9,10 +9,10 @@ their union, then, if that leaves the link possible, on their full shingle sets.
 
 In a long list, not every pair is compared: each text is compared with a few leaders
 drawn from the list, unless it is already in a leader's group, and this is repeated with
-new leaders until a pass finds no link. Similar texts share dozens of runs, so each meets
-many leaders, and a group of thousands of near copies is joined with work in proportion
-to its size. A very common passage makes long lists too; its texts' other runs still find
-their own near copies.
+new leaders until a pass finds no link. The few texts that are then left outside a list's
+main group are compared with all of it. So a group of thousands of near copies is joined
+with work in proportion to its size. A very common passage makes long lists too; its
+texts' other runs still find their own near copies.
 
 Runs of three are used, of two where a set has fewer than twelve shingles: when at least three
 quarters of a union are shared, so long a run of shared values must exist in sets that
@@ -41,6 +41,8 @@ SKETCH_VALUES = 64
 LIST_PAIRS = 12
 #: Leaders drawn from each longer list in every pass.
 LEADERS = 4
+#: Texts outside a list's main group that are compared with all of it at the end.
+OUTSIDERS = 64
 #: A union sample with a share this many standard deviations below the limit rules a link out.
 DEVIATIONS = 4.5
 
@@ -54,20 +56,19 @@ def _runs(sketch: np.ndarray, n: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, size: int = SHINGLE_WORDS, k: int = SKETCH_VALUES) -> DataFrame:
-    """(doc_id, n_shingles, digest, sketch, runs) per row; ``digest`` identifies the full set."""
+    """(doc_id, n_shingles, digest, sketch) per row; ``digest`` identifies the full set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for found in shingle_sets(batch["text"], size):
                 digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
-                first = found[:k]
-                rows.append((len(found), digest, first.view(np.int64), _runs(first, len(found)).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "digest", "sketch", "runs"])
+                rows.append((len(found), digest, found[:k].view(np.int64)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "digest", "sketch"])
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
     return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_shingles long, digest binary, sketch array<long>, runs array<long>")
+        run, "doc_id long, n_shingles long, digest binary, sketch array<long>")
 
 
 def _fits(x, y):
@@ -77,7 +78,14 @@ def _fits(x, y):
 
 def _shared_runs(sets: DataFrame) -> DataFrame:
     """(run, n, id, n_shingles) for every run that n > 1 sets have."""
-    entries = sets.select("id", "n_shingles", F.explode("runs").alias("run"))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            runs = [_runs(s.view(np.uint64), n) for s, n in zip(batch["sketch"], batch["n_shingles"])]
+            times = [len(r) for r in runs]
+            yield pd.DataFrame({"id": batch["id"].repeat(times), "n_shingles": batch["n_shingles"].repeat(times),
+                                "run": np.concatenate(runs).view(np.int64)})
+
+    entries = sets.select("id", "n_shingles", "sketch").mapInPandas(run, "id long, n_shingles long, run long")
     return entries.join(entries.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "run")
 
 
@@ -90,13 +98,30 @@ def _short_list_pairs(shared: DataFrame) -> DataFrame:
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
-def _leader_pairs(long: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
-    """Each member of a long list with the list's leaders that are not yet in its group."""
-    members = (long.join(groups, "id", "left")
-               .select("run", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
+def _grouped(long: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of long lists with the component they are in so far."""
+    return (long.join(groups, "id", "left")
+            .select("run", "n", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
+
+
+def _outsider_pairs(members: DataFrame) -> DataFrame:
+    """Each text outside its list's main group with all of that group, in lists with few of them."""
+    parts = members.groupBy("run", "n", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = (parts.groupBy("run", "n").agg(F.max(F.struct("size", "component")).alias("main"))
+            .where((F.col("main.size") < F.col("n")) & (F.col("n") - F.col("main.size") <= OUTSIDERS))
+            .select("run", F.col("main.component").alias("main")))
+    listed = members.join(main, "run")
+    x, y = listed.where("component != main").alias("x"), listed.where("component = main").alias("y")
+    return (x.join(y, (F.col("x.run") == F.col("y.run")) & _fits(F.col("x.n_shingles"), F.col("y.n_shingles")))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
+def _leader_pairs(members: DataFrame, seed: int) -> DataFrame:
+    """Each member of a long list with the list's leaders that are not yet in its group. Leaders
+    are drawn by their id alone, so the lists of one group share most of them."""
     member = F.struct("id", "n_shingles", "component")
     leaders = members.groupBy("run").agg(F.array(*[
-        F.min(F.struct(F.xxhash64("id", "run", F.lit(seed + i)).alias("rank"), member.alias("of")))["of"]
+        F.min(F.struct(F.xxhash64("id", F.lit(seed + i)).alias("rank"), member.alias("of")))["of"]
         for i in range(LEADERS)]).alias("leaders"))
     leader = F.col("leader")
     return (members.join(leaders, "run").withColumn("leader", F.explode(F.array_distinct("leaders")))
@@ -146,8 +171,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
 def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs that are links."""
     possible = checkpointed(_possible(pairs, sets, SKETCH_VALUES))
-    ends = possible.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    return checkpointed(_verified(possible, texts.join(ends, "id").dropDuplicates(["id"]), SHINGLE_WORDS))
+    return checkpointed(_verified(possible, texts, SHINGLE_WORDS).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -164,21 +188,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     links = made.join(same.where("copies > 1"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     sets = stored(made.join(same, (made["digest"] == same["digest"]) & (made["doc_id"] == same["id"]))
-                  .select("id", "n_shingles", "sketch", "runs").dropDuplicates(["id"]), "sets")
+                  .select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "sets")
     shared = checkpointed(_shared_runs(sets))
     long = shared.where(F.col("n") > LIST_PAIRS)
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    listed = shared.select("id").distinct()
+    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(listed, "id", "left_semi"), "texts")
     found = _linked(_short_list_pairs(shared), sets, texts)
     links = checkpointed(links.union(found))
     groups = connected_components(links)
     seed = 0
     while not long.isEmpty():
-        found = _linked(_leader_pairs(long, groups, seed), sets, texts)
+        found = _linked(_leader_pairs(_grouped(long, groups), seed), sets, texts)
         if found.isEmpty():
             break
         links = links.union(found)
         groups = connected_components(links)
         seed += LEADERS
+    if seed:
+        links = links.union(_linked(_outsider_pairs(_grouped(long, groups)), sets, texts))
+        groups = connected_components(links)
     component = F.coalesce("component", "doc_id")
     return (made.join(groups, made["doc_id"] == groups["id"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
