@@ -57,9 +57,10 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
              .distinct().join(lines, "line").groupBy("text_key").agg(F.collect_set("line").alias("cut")))
     parts = _lines(F.col("text"))
     kept = F.filter(parts, lambda x: ~F.array_contains("cut", _key(x)))
+    # What was found grows with the documents, so it is shuffled at every size and never broadcast.
     mostly_own = F.length(F.array_join("kept", "\n")) >= (1 - MOST_BOILERPLATE) * F.length("text")
     cut = F.col("cut").isNotNull() & mostly_own
-    return (docs.withColumn("text_key", text_key).join(stored(found, "boilerplate"), "text_key", "left")
+    return (docs.withColumn("text_key", text_key).join(found.hint("merge"), "text_key", "left")
             .withColumn("kept", F.when(F.col("cut").isNotNull(), kept))
             .select(*[F.when(cut, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("text") if c == "text"
                       else F.col(c) for c in docs.columns],
