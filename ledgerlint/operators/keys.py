@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 
 def find_orphans(df: DataFrame, parents: DataFrame, on: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows of ``df`` with no row in ``parents`` on the (df column, parent column) pairs."""
@@ -82,19 +84,23 @@ def number_within_key(df: DataFrame, keys: Sequence[str], order: str, weight: st
     Here rows are range-partitioned on (keys, order), which splits a hot key into
     several slices of bounded size; each slice is numbered locally, and each slice's
     offset is the running total of the slices before it (a small per-(key, slice)
-    table). ``order`` must be unique within a key.
+    table). The slices are computed once and checkpointed, since partition borders may fall
+    elsewhere when they are computed again. ``order`` must be unique within a key; NULL
+    keys form a group.
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = list(keys)
-    sliced = df.repartitionByRange(n, *keys, order).withColumn("_slice", F.spark_partition_id())
+    sliced = checkpointed(df.repartitionByRange(n, *keys, order).withColumn("_slice", F.spark_partition_id()))
     local = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     sliced = sliced.withColumn("_local_to", F.sum(weight).over(local))
     totals = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_slice_total"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_slice",
+    offsets = totals.select(*[F.col(k).alias(f"_{k}_of") for k in keys], F.col("_slice").alias("_slice_of"),
                             F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset"))
-    out = sliced.join(offsets, [*keys, "_slice"], "inner")
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}_of")) for k in keys]
+    out = (sliced.join(offsets, [*same_key, F.col("_slice") == F.col("_slice_of")], "inner")
+           .drop(*[f"_{k}_of" for k in keys], "_slice_of"))
     to = F.col("_offset") + F.col("_local_to")
     return (out.withColumn(f"{number}_to", to)
             .withColumn(f"{number}_from", to - F.col(weight) + 1)

@@ -41,14 +41,14 @@ def forecast_node_breakout_check(t: Tables) -> DataFrame:
     """Breakout rows whose copy of a child's measures differs from the child's grand total.
 
     Each measure column holds ``'<breakout> != <child>'`` or ''. Sorted by revenue
-    type, period and parent node.
+    type, period, parent and child node.
     """
     pairs = _breakout_child_pairs(t)
     out = pairs.select("revenue_type", "fdim_date_id", "node_id", "child_node_id",
                        *measure_messages(MEASURES, "b_", "c_"))
     return (out.where(any_message(MEASURES))
             .orderBy(F.asc_nulls_last("revenue_type"), F.asc_nulls_last("fdim_date_id"),
-                     F.asc_nulls_last("node_id")))
+                     F.asc_nulls_last("node_id"), F.asc_nulls_last("child_node_id")))
 
 
 def forecast_node_breakout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,7 +171,7 @@ def period_id_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def financials_primary_assignment_check_check(t: Tables) -> DataFrame:
     """Live financials booked to no live primary node, or to several."""
     f = t["financials"].where(live()).dropDuplicates(["id"])
-    primaries = F.coalesce(F.size(F.filter(
+    primaries = F.coalesce(F.array_size(F.filter(
         "budget_assignments", lambda e: (e["deleted"] == 0) & (e["primary_assignment"] == 1))), F.lit(0))
     f = f.select("id", "year", "quarter", "revenue_type", "amount", primaries.cast("int").alias("primaries"))
     return (f.where(F.col("primaries") != 1)
@@ -204,7 +204,7 @@ def nodes_without_owner_check(t: Tables) -> DataFrame:
                          lambda u: (u["deleted"] == 0) & (F.trim(u["user_type"]) == "OWNER"))
     return (n.where(~F.coalesce(has_owner, F.lit(False)))
             .select("id", "worksheet_version",
-                    F.coalesce(F.size("users"), F.lit(0)).cast("int").alias("users")))
+                    F.coalesce(F.array_size(F.col("users")), F.lit(0)).cast("int").alias("users")))
 
 
 def nodes_without_owner(spark: SparkSession, data_dir: str) -> DataFrame:

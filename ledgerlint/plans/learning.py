@@ -54,6 +54,9 @@ def fit_size_thresholds(deals: DataFrame, by: list[str]) -> DataFrame:
     hist = deals.where(F.col("deal_amount").isNotNull()).groupBy(
         *by, _bin(F.col("deal_amount")).alias("bin")).agg(
         *[F.sum((rank == i).cast("long")).alias(f"n{i}") for i in range(3)])
+    # An empty bin above the highest one lets a threshold lie above every deal.
+    hist = hist.unionByName(hist.groupBy(*by).agg((F.max("bin") + 1).alias("bin"), *[
+        F.lit(0).cast("long").alias(f"n{i}") for i in range(3)]))
     w = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     totals = Window.partitionBy(*by)
     cum = hist.select(*by, "bin",

@@ -133,37 +133,20 @@ def load_forecast_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_all(frames)
 
 
-EXACT_BELOW = 2000
-
-
-def approx_distinct_ids(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+def approx_distinct_ids(spark: SparkSession, data_dir: str, lg_nominal: int = 14) -> DataFrame:
     """Estimated distinct first-column ids (trailing blanks removed) of every table.
 
-    Each table's ids feed a HyperLogLog sketch (``hll_sketch_agg``; 2^lg_config_k
-    registers, relative standard error about 1.04 / sqrt(2^lg_config_k), 0.8% at the
-    default, so the 5% bound is over six standard errors). Sketches are merged
-    map-side into one small binary buffer per task, so no id is shuffled. Where an
-    estimate is small (below ``EXACT_BELOW``) an exact distinct count, cheap at that
-    cardinality, replaces it, for all such tables in one job. Only one number per
-    table reaches the driver.
+    Each table's ids feed a theta sketch, which keeps at most 2^lg_nominal hashes: it is
+    exact below that many ids and has a relative standard error of about
+    1 / sqrt(2^lg_nominal), 0.8% at the default, above. Sketches merge map-side into one
+    small binary buffer per task, so no id is shuffled.
     """
     loaded = tables_of(spark, data_dir)
-    raw = {name: loaded[name] for name in TABLES}
-
-    def first(df: DataFrame):
-        return F.rtrim(F.col(f"`{df.columns[0]}`"))
-
-    def per_table(agg, names) -> dict[str, int]:
-        frames = [raw[name].agg(agg(first(raw[name])).alias("n"))
-                  .select(F.lit(name).alias("table_name"), "n")
-                  for name in TABLES if name in names]
-        return {r.table_name: int(r.n) for r in _union_all(frames).collect()} if frames else {}
-
-    estimates = per_table(lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)), set(raw))
-    small = {name for name, n in estimates.items() if n < EXACT_BELOW}
-    estimates.update(per_table(F.countDistinct, small))
-    rows = [(name, estimates[name], 5) for name in TABLES]
-    return spark.createDataFrame(rows, "table_name string, estimate bigint, exact_bound_pct int")
+    return _union_all([
+        df.agg(F.theta_sketch_estimate(F.theta_sketch_agg(F.rtrim(F.col(f"`{df.columns[0]}`")), lg_nominal)).alias("n"))
+        .select(F.lit(name).alias("table_name"), F.coalesce("n", F.lit(0)).cast("bigint").alias("estimate"),
+                F.lit(5).alias("exact_bound_pct"))
+        for name, df in ((name, loaded[name]) for name in TABLES)])
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:

@@ -3,19 +3,24 @@
 Layout of a run folder::
 
     violations/rule=<name>/part-*   one JSON Lines output per rule (empty rules too)
-    counts/rule=<name>/part-*.json  {"violations": n}; its _SUCCESS commits the rule
-    summary/part-*.txt              one JSON object of rule name -> count, written last
+    run/part-*.txt                  the current run's name and a digest of its input files
+    counts/rule=<name>/part-*.json  {"violations": n, "run": name}; commits the rule for that run
+    summary/part-*.txt              one JSON object of rule name -> count
+    finished/part-*.txt             the name of the last run that ended, written last
 
 Each rule's violations are counted while they are written (an ``Observation``
 attached last, so the rows are produced once). A rule is finished when its count is
-committed; re-running the suite into the same folder skips finished rules and
-replaces, never appends to, the output of a rule that was interrupted. The summary
+committed; running again after a stop skips the rules that the stopped run finished, if
+the input files are still the same, and replaces all other output. The summary
 is rewritten from this run's rules only, after all of them have run, so a stopped
 run never looks finished.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,9 +28,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from ..sources.fs import exists, list_names
+from ..sources.fs import exists, files_below, list_names
 from ..sources.jsonl import json_lines
-from ..sources.parquet import ForecastTables, tables_of
+from ..sources.parquet import ForecastTables, table_path, tables_of
 from ..sources.schemas import TABLES
 from . import breakouts, budget, dealsize, roadmap, targets
 from .common import Tables
@@ -79,18 +84,43 @@ def rules_from_folder(spark: SparkSession, folder: str) -> dict[str, Rule]:
     return rules
 
 
-def _committed(spark: SparkSession, out_dir: str, name: str) -> bool:
-    return exists(spark, f"{out_dir}/counts/rule={name}/_SUCCESS")
+def _state(spark: SparkSession, path: str) -> dict:
+    """A small JSON object that a run has written about itself; empty when there is none."""
+    return json.loads(spark.read.text(path).first().value) if exists(spark, f"{path}/_SUCCESS") else {}
 
 
-def run_rule(spark: SparkSession, name: str, violations: DataFrame, out_dir: str) -> int:
+def _record(spark: SparkSession, path: str, state: dict) -> None:
+    spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def _open_run(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """The unfinished run of ``out_dir`` over the same input files, or else a new one."""
+    files = [f for name in TABLES for f in files_below(spark, table_path(data_dir, name))]
+    inputs = hashlib.sha256(json.dumps(files).encode()).hexdigest()
+    last = _state(spark, f"{out_dir}/run")
+    if last.get("inputs") == inputs and last["run"] != _state(spark, f"{out_dir}/finished").get("run"):
+        return last["run"]
+    run = uuid.uuid4().hex
+    _record(spark, f"{out_dir}/run", {"run": run, "inputs": inputs})
+    return run
+
+
+def _committed(spark: SparkSession, out_dir: str, run: str) -> set[str]:
+    """The rules whose output ``run`` has completed."""
+    if not exists(spark, f"{out_dir}/counts"):
+        return set()
+    rows = spark.read.schema(f"{COUNT_SCHEMA}, run string, rule string").json(f"{out_dir}/counts")
+    return {r["rule"] for r in rows.where(F.col("run") == run).select("rule").collect()}
+
+
+def run_rule(spark: SparkSession, name: str, violations: DataFrame, out_dir: str, run: str = "") -> int:
     """Write one rule's violations as JSON Lines (replacing earlier output), then commit
-    its count. Returns the number of violations."""
+    its count under the run's name. Returns the number of violations."""
     obs = Observation(f"suite_{name}")
     lines = json_lines(violations).observe(obs, F.count(F.lit(1)).alias("rows"))
     lines.write.mode("overwrite").text(f"{out_dir}/violations/rule={name}")
     count = int(obs.get.get("rows", 0) or 0)
-    (spark.createDataFrame([(count,)], COUNT_SCHEMA).coalesce(1)
+    (spark.createDataFrame([(count, run)], f"{COUNT_SCHEMA}, run string").coalesce(1)
      .write.mode("overwrite").json(f"{out_dir}/counts/rule={name}"))
     return count
 
@@ -117,8 +147,9 @@ def run_suite(spark: SparkSession, data_dir: str, out_dir: str,
     Tables are read with their declared schemas, verified against the files. Up to
     ``parallelism`` rules run at once (separate Spark jobs sharing the executors, each
     writing its own folders). ``stop_after`` ends the run after that many rules (a run
-    cut short); running again into the same ``out_dir`` resumes it. Returns the
-    committed (rule, violations).
+    cut short); running again into the same ``out_dir`` resumes it while the input files are
+    the same. After a finished run, or with changed files, every rule runs anew and replaces its
+    earlier output. Returns the committed (rule, violations).
     """
     rules = dict(rules or SUITE_RULES)
     t = tables if tables is not None else tables_of(spark, data_dir, verify=True)
@@ -128,12 +159,14 @@ def run_suite(spark: SparkSession, data_dir: str, out_dir: str,
     names = list(rules)
     if stop_after is not None:
         names = names[:stop_after]
-    pending = [n for n in names if not _committed(spark, out_dir, n)]
+    run = _open_run(spark, data_dir, out_dir)
+    done = _committed(spark, out_dir, run)
+    pending = [n for n in names if n not in done]
     errors: dict[str, str] = {}
 
     def run_one(name: str) -> None:
         try:
-            run_rule(spark, name, rules[name](t), out_dir)
+            run_rule(spark, name, rules[name](t), out_dir, run)
         except Exception as exc:
             errors[name] = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
 
@@ -144,6 +177,7 @@ def run_suite(spark: SparkSession, data_dir: str, out_dir: str,
     if stop_after is not None and stop_after < len(rules):
         return read_counts(spark, out_dir, names)
     write_summary(spark, out_dir, list(rules))
+    _record(spark, f"{out_dir}/finished", {"run": run})
     return read_counts(spark, out_dir, list(rules))
 
 

@@ -28,6 +28,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def files_below(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, time of change) of every data file at or below ``path``, in order; names
+    that start with an underscore or a dot are not data."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found, listing = [], fs.listFiles(hpath, True)
+    while listing.hasNext():
+        status = listing.next()
+        if not str(status.getPath().getName()).startswith(("_", ".")):
+            found.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(found)
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

@@ -8,11 +8,13 @@ de-duplicated, because repeated rows are part of what the checks report.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from .fs import files_below
 from .schemas import ID_COLUMNS, NESTED_ID_FIELDS, SCHEMAS, TABLES
 
 
@@ -29,11 +31,15 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
 
 
 def verify_schema(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Fail when the stored file's columns or types differ from the declared ones."""
-    stored = spark.read.parquet(path).schema
-    if _shape(stored) != _shape(declared):
-        raise SchemaMismatch(
-            f"{path}: stored {_shape(stored)} differs from declared {_shape(declared)}")
+    """Fail when any stored file's columns or types differ from the declared ones. Only the
+    files' footers are read, several at a time."""
+    def check(file: str) -> None:
+        stored = spark.read.parquet(file).schema
+        if _shape(stored) != _shape(declared):
+            raise SchemaMismatch(f"{file}: stored {_shape(stored)} differs from declared {_shape(declared)}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(check, [file for file, _, _ in files_below(spark, path)] or [path]))
 
 
 def _trim_field(field: str):
@@ -102,32 +108,11 @@ class ForecastTables(Mapping):
             self[name].createOrReplaceTempView(name)
 
 
-_SNAPSHOTS: dict[tuple, ForecastTables] = {}
-
-
 def tables_of(spark: SparkSession, data_dir: str, verify: bool = False) -> ForecastTables:
-    """The snapshot in ``data_dir``, loaded once per session and reused by every check.
-
-    The frames are lazy, so sharing them costs nothing; a folder whose files change
-    must be re-read with :func:`refresh_tables`.
-    """
-    return _snapshot(spark, data_dir, verify, True)
+    """The snapshot in ``data_dir`` as it is now: its files are listed anew for each call."""
+    return ForecastTables(spark, data_dir, verify)
 
 
 def raw_tables_of(spark: SparkSession, data_dir: str) -> ForecastTables:
     """Like :func:`tables_of`, with every value exactly as stored (ids not trimmed)."""
-    return _snapshot(spark, data_dir, False, False)
-
-
-def _snapshot(spark: SparkSession, data_dir: str, verify: bool, trim: bool) -> ForecastTables:
-    key = (id(spark._jsparkSession), data_dir.rstrip("/"), verify, trim)
-    if key not in _SNAPSHOTS:
-        _SNAPSHOTS[key] = ForecastTables(spark, data_dir, verify, trim=trim)
-    return _SNAPSHOTS[key]
-
-
-def refresh_tables(spark: SparkSession, data_dir: str) -> None:
-    """Forget the loaded frames of ``data_dir`` so the next use lists its files again."""
-    for key in [k for k in _SNAPSHOTS if k[0] == id(spark._jsparkSession)
-                and k[1] == data_dir.rstrip("/")]:
-        del _SNAPSHOTS[key]
+    return ForecastTables(spark, data_dir, trim=False)

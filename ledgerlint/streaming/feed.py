@@ -3,7 +3,7 @@
 A table is either a folder of Parquet files (new files are new rows) or a single
 Parquet file; the latter is streamed from its folder with a name filter. Rows carry
 the declared schema and trimmed ids, exactly as the batch loader gives them, so the
-checks run unchanged over a stream.
+checks run unchanged over a stream. Files count as new whatever their age.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """``name`` of the snapshot folder as a streaming DataFrame (declared schema, trimmed ids)."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default, files a week older than the newest one would be skipped: late deliveries.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_dir(spark, path):

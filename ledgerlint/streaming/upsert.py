@@ -1,37 +1,36 @@
 """Current-state tables maintained from a feed of row versions (merge by id, latest wins).
 
-The current table is a Parquet folder partitioned by ``id_bucket``, a hash of the id
-into a fixed number of buckets. Each micro-batch reduces its own rows to the latest
-version per id, reads only the buckets those ids fall into (partition pruning on the
-bucket column), merges them and writes them back with dynamic partition overwrite,
-so a batch rewrites the buckets it touches and leaves the rest of the table alone:
-the cost of a batch follows the batch, not the table. Soft-deleted versions are kept
-as rows.
-
-Latest-wins merging is idempotent, so a batch replayed after a stop (the stream
-checkpoint had not recorded it) merges to the same rows, and a restart gives the
-same final table. Spark commits a dynamic overwrite by replacing each touched
-bucket folder in turn; readers should read between batches, and a driver lost in
-the middle of that replacement loop needs the bucket rebuilt from the feed. Where
-readers must run during writes, use a table format with snapshot isolation.
+Rows are dealt into buckets by a hash of their id. Each micro-batch reduces its own rows
+to the latest version per id, reads only the buckets those ids fall into, merges them and
+writes them to a new folder. Then a manifest, the list of every bucket's current folder, is
+written; until it is complete, readers see the table as it was. So the cost of a
+batch follows the batch, a stop at any point loses nothing, and readers never see half a
+merge. Merging again gives the same rows, so a batch replayed after a stop does no harm.
+Soft-deleted versions are kept as rows.
+
+Folders that no manifest names any more are left in place for readers that still use them;
+remove them with the retention job of your storage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..operators.keys import latest_by_key
 from ..session import new_work_dir
-from ..sources.fs import exists
+from ..sources.fs import exists, files_below, list_names
+from ..sources.parquet import table_path
 from ..sources.schemas import SCHEMAS
 from .feed import run_to_end, stream_table
 
 BUCKET = "id_bucket"
-# Size buckets at roughly 1 GB each (table size / 1 GB); a batch rewrites the buckets
-# its ids fall into, and the count is fixed for the life of the table.
-DEFAULT_BUCKETS = 64
+_MANIFEST = "bucket int, folder string, buckets int"
+# The number of buckets is set when a table is created, from the size of its feed.
+BUCKET_BYTES = 256 << 20
+LEAST_BUCKETS = 16
 
 
 def id_bucket(key: Column, buckets: int) -> Column:
@@ -39,56 +38,64 @@ def id_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _stored_schema(name: str) -> StructType:
-    return StructType(SCHEMAS[name].fields + [StructField(BUCKET, IntegerType())])
+def current_buckets(spark: SparkSession, table_dir: str) -> tuple[int, int, dict[int, str]]:
+    """The newest complete manifest: its number, the table's number of buckets, and the folder
+    of each bucket that has rows. One small row per bucket reaches the driver."""
+    numbers = [n for n in list_names(spark, f"{table_dir}/manifests")
+               if exists(spark, f"{table_dir}/manifests/{n}/_SUCCESS")]
+    if not numbers:
+        return 0, 0, {}
+    rows = spark.read.schema(_MANIFEST).json(f"{table_dir}/manifests/{max(numbers)}").collect()
+    return int(max(numbers)), rows[0]["buckets"], {r["bucket"]: r["folder"] for r in rows}
 
 
-def current_path(table_dir: str) -> str:
-    return f"{table_dir}/current"
+def _read(spark: SparkSession, table_dir: str, name: str, folders: dict[int, str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(
+        *[f"{table_dir}/data/{folder}/{BUCKET}={bucket}" for bucket, folder in folders.items()])
 
 
 def read_current(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """The merged table (empty before the first batch), without its bucket column."""
-    path = current_path(table_dir)
-    if not exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS[name])
-    return spark.read.schema(_stored_schema(name)).parquet(path).drop(BUCKET)
+    """The merged table as of the last complete batch (empty before the first)."""
+    return _read(spark, table_dir, name, current_buckets(spark, table_dir)[2])
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, name: str, table_dir: str,
                 key: str = "id", version: str = "date_modified",
-                buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of row versions into the current table in ``table_dir``."""
+                buckets: int = LEAST_BUCKETS) -> None:
+    """Merge one batch of row versions into the current table in ``table_dir``; ``buckets``
+    counts only when it creates the table."""
     columns = [f.name for f in SCHEMAS[name].fields]
-    incoming = (latest_by_key(batch.select(*columns), key, version)
-                .withColumn(BUCKET, id_bucket(F.col(key), buckets))).persist()
+    number, existing, folders = current_buckets(spark, table_dir)
+    buckets = existing or buckets
+    incoming = latest_by_key(batch.select(*columns), key, version).persist()
     try:
-        # At most ``buckets`` small integers reach the driver; they become a static
-        # partition filter, so only the touched bucket folders are listed and read.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        touched = [r[0] for r in incoming.select(id_bucket(F.col(key), buckets)).distinct().collect()]
         if not touched:
             return
-        path = current_path(table_dir)
-        rows = incoming
-        if exists(spark, path):
-            current = (spark.read.schema(_stored_schema(name)).parquet(path)
-                       .where(F.col(BUCKET).isin(touched)))
-            rows = current.unionByName(incoming)
+        current = _read(spark, table_dir, name, {b: f for b, f in folders.items() if b in set(touched)})
+        rows = current.unionByName(incoming).withColumn(BUCKET, id_bucket(F.col(key), buckets))
         # One shuffle on the bucket serves both the merge (grouping by bucket and id is
         # satisfied by it) and the write: each bucket is written by one task, one file.
         merged = latest_by_key(rows.repartition(BUCKET), [BUCKET, key], version)
-        (merged.select(*columns, BUCKET).write.partitionBy(BUCKET)
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
+        folder = uuid.uuid4().hex
+        merged.select(*columns, BUCKET).write.partitionBy(BUCKET).parquet(f"{table_dir}/data/{folder}")
+        folders |= dict.fromkeys(touched, folder)
+        (spark.createDataFrame([(b, f, buckets) for b, f in sorted(folders.items())], _MANIFEST).coalesce(1)
+         .write.mode("overwrite").json(f"{table_dir}/manifests/{number + 1:012d}"))
     finally:
         incoming.unpersist()
 
 
 def upsert_stream(spark: SparkSession, data_dir: str, name: str, table_dir: str,
                   key: str = "id", version: str = "date_modified",
-                  buckets: int = DEFAULT_BUCKETS,
+                  buckets: int | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the feed of table ``name`` into the current table in ``table_dir``; returns it."""
     feed = stream_table(spark, data_dir, name, max_files_per_trigger)
+    size = sum(size for _, size, _ in files_below(spark, table_path(data_dir, name)))
+    buckets = buckets or max(LEAST_BUCKETS, size // BUCKET_BYTES)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         merge_batch(spark, batch, name, table_dir, key, version, buckets)

@@ -7,12 +7,13 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.keys import latest_by_key
 from ledgerlint.plans import roadmap, suite
 from ledgerlint.sources.jsonl import json_lines
-from ledgerlint.sources.parquet import load_table, read_raw, refresh_tables
+from ledgerlint.sources.parquet import SchemaMismatch, load_table, read_raw, tables_of
 from ledgerlint.sources.schemas import TABLES
 from ledgerlint.streaming.channel import channel_check_stream
 from ledgerlint.streaming.upsert import upsert_stream
@@ -85,7 +86,6 @@ def test_channel_stream_restart_equals_batch(spark, sf0001):
     channel_check_stream(spark, data, work, max_files_per_trigger=1)
     second.repartition(2).write.mode("append").parquet(f"{data}/forecast_roadmap.parquet")
     streamed = channel_check_stream(spark, data, work, max_files_per_trigger=1)
-    refresh_tables(spark, data)
     batch = roadmap.roadmap_channel(spark, data)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
@@ -145,24 +145,58 @@ def test_suite_history_keeps_one_entry_per_run_and_compares_runs(spark, sf0001,
     assert written == {rule: r.violations for rule, r in by_run["b"].items()}
 
 
-def test_upsert_rewrites_only_touched_buckets_and_replays_cleanly(spark, sf0001):
-    from ledgerlint.streaming.upsert import BUCKET, current_path, merge_batch, read_current
+def test_upsert_rewrites_only_touched_buckets_and_survives_a_stop(spark, sf0001, monkeypatch):
+    from ledgerlint.streaming import upsert
     rows = load_table(spark, sf0001, "targets")
     table_dir = tempfile.mkdtemp(prefix="current-")
-    merge_batch(spark, rows, "targets", table_dir, buckets=16)
-    path = current_path(table_dir)
-    before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith(BUCKET)}
-    # A later version of one target: only its bucket may be rewritten.
+    upsert.merge_batch(spark, rows, "targets", table_dir, buckets=16)
+    before = upsert.current_buckets(spark, table_dir)[2]
     one = rows.orderBy("id").limit(1)
     later = one.withColumn("date_modified", F.lit(datetime.datetime(2030, 1, 1)).cast("timestamp_ntz"))
     later = later.withColumn("amount", F.lit(Decimal(123456789)).cast("decimal(18,0)"))
-    merge_batch(spark, later, "targets", table_dir, buckets=16)
-    merge_batch(spark, later, "targets", table_dir, buckets=16)
-    after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith(BUCKET)}
-    changed = [d for d in before if before[d] != after[d]]
-    assert len(changed) == 1 and set(after) == set(before)
-    assert all(len([f for f in files if f.endswith(".parquet")]) == 1 for files in after.values())
-    merged = read_current(spark, table_dir, "targets")
+    # A stop between writing the buckets and publishing them leaves the table as it was.
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "_MANIFEST", "no schema")
+        m.setattr(upsert, "current_buckets", lambda *a: (1, 16, dict(before)))
+        with pytest.raises(Exception):
+            upsert.merge_batch(spark, later, "targets", table_dir)
+    assert upsert.current_buckets(spark, table_dir)[2] == before
+    upsert.merge_batch(spark, later, "targets", table_dir)
+    upsert.merge_batch(spark, later, "targets", table_dir)
+    after = upsert.current_buckets(spark, table_dir)[2]
+    assert set(after) == set(before) and sum(before[b] != after[b] for b in before) == 1
+    merged = upsert.read_current(spark, table_dir, "targets")
     expected = latest_by_key(rows.unionByName(later), "id", "date_modified")
     assert merged.count() == expected.count()
     assert merged.exceptAll(expected).count() == 0
+
+
+def test_late_files_changed_inputs_and_bad_files(spark, sf0001):
+    data = _copy_snapshot(spark, sf0001, skip=("targets",))
+    rows, table_dir = read_raw(spark, sf0001, "targets"), tempfile.mkdtemp(prefix="current-")
+    path, out = f"{data}/targets.parquet", tempfile.mkdtemp(prefix="suite-")
+    early = F.col("date_modified") < "2017-07-01"
+    rules = {"all_targets": lambda t: t["targets"].select("id")}
+    rows.where(early).coalesce(1).write.parquet(path)
+    upsert_stream(spark, data, "targets", table_dir)
+    first = suite.run_suite(spark, data, out, rules=rules).first().violations
+    known = set(os.listdir(path))
+    rows.where(~early).coalesce(1).write.mode("append").parquet(path)
+    for file in set(os.listdir(path)) - known:  # delivered with a file time of a month before
+        os.utime(f"{path}/{file}", (1, os.path.getmtime(f"{path}/{file}") - 30 * 86400))
+    assert upsert_stream(spark, data, "targets", table_dir).count() == rows.select(F.rtrim("id")).distinct().count()
+    # The finished suite run is not resumed: the new rows count.
+    assert first < suite.run_suite(spark, data, out, rules=rules).first().violations == rows.count()
+    rows.limit(1).drop("amount").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        tables_of(spark, data, verify=True)["targets"]
+
+
+def test_numbering_with_further_columns_and_null_keys(spark):
+    from ledgerlint.operators.keys import number_within_key
+    df = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("k"), "id", F.lit(1).alias("w"),
+                                    F.concat(F.lit("row "), "id").alias("more"))
+    got = number_within_key(df, ["k"], "id", "w", "n", 7)
+    plain = df.withColumn("n_to", F.row_number().over(Window.partitionBy("k").orderBy("id")).cast("long"))
+    assert got.select(*plain.columns).exceptAll(plain).isEmpty() and got.count() == 30_000
+
