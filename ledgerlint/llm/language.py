@@ -27,6 +27,8 @@ SAMPLE_CHARACTERS = 300
 #: Letters told apart; rarer ones share a class that no phrase contains.
 ALPHABET = 60
 SECTION = 512
+#: Texts parsed side by side.
+ROWS = 1000
 #: Texts whose phrases are shorter than this on average resemble no learned language.
 SHORTEST_PHRASES = 1.8
 UNDETERMINED = "und"
@@ -157,7 +159,7 @@ def identify_languages(docs: DataFrame, parser: CrossParser) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parser = shared.value
-        for batch in batches:
+        for batch in (whole[i:i + ROWS] for whole in batches for i in range(0, len(whole), ROWS)):
             texts = [t or "" for t in batch["text"]]
             lettered = np.array([any(map(str.isalpha, t)) for t in texts], bool) & bool(parser.languages)
             lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
