@@ -174,6 +174,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return checkpointed(_verified(possible, texts, SHINGLE_WORDS).distinct())
 
 
+def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """The groups after the links ``found``. Each earlier group enters as a star around its smallest id."""
+    return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) per row of ``docs`` (doc_id, text).
 
@@ -194,19 +199,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     listed = shared.select("id").distinct()
     texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(listed, "id", "left_semi"), "texts")
     found = _linked(_short_list_pairs(shared), sets, texts)
-    links = checkpointed(links.union(found))
-    groups = connected_components(links)
+    groups = connected_components(links.union(found))
     seed = 0
     while not long.isEmpty():
         found = _linked(_leader_pairs(_grouped(long, groups), seed), sets, texts)
         if found.isEmpty():
             break
-        links = links.union(found)
-        groups = connected_components(links)
+        groups = _merged(groups, found)
         seed += LEADERS
     if seed:
-        links = links.union(_linked(_outsider_pairs(_grouped(long, groups)), sets, texts))
-        groups = connected_components(links)
+        groups = _merged(groups, _linked(_outsider_pairs(_grouped(long, groups)), sets, texts))
     component = F.coalesce("component", "doc_id")
     return (made.join(groups, made["doc_id"] == groups["id"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
