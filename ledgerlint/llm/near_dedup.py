@@ -9,10 +9,10 @@ their union, then, if that leaves the link possible, on their full shingle sets.
 
 In a long list, not every pair is compared: each text is compared with a few leaders
 drawn from the list, unless it is already in a leader's group, and this is repeated with
-new leaders until a pass finds no link. The few texts that are then left outside a list's
-main group are compared with all of it. So a group of thousands of near copies is joined
-with work in proportion to its size. A very common passage makes long lists too; its
-texts' other runs still find their own near copies.
+new leaders until a pass finds no link. From the second pass on, the texts outside a
+list's main group, if they are few, are compared with all of it. So a group of thousands
+of near copies is joined with work in proportion to its size. A very common passage makes
+long lists too; its texts' other runs still find their own near copies.
 
 Runs of three are used, of two where a set has fewer than twelve shingles: when at least three
 quarters of a union are shared, so long a run of shared values must exist in sets that
@@ -41,7 +41,7 @@ SKETCH_VALUES = 64
 LIST_PAIRS = 12
 #: Leaders drawn from each longer list in every pass.
 LEADERS = 4
-#: Texts outside a list's main group that are compared with all of it at the end.
+#: Texts outside a list's main group that are compared with all of it.
 OUTSIDERS = 64
 #: A union sample with a share this many standard deviations below the limit rules a link out.
 DEVIATIONS = 4.5
@@ -95,7 +95,7 @@ def _short_list_pairs(shared: DataFrame) -> DataFrame:
     x, y = short.alias("x"), short.alias("y")
     return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.id") < F.col("y.id"))
                    & _fits(F.col("x.n_shingles"), F.col("y.n_shingles")))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
 
 
 def _grouped(long: DataFrame, groups: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def _outsider_pairs(members: DataFrame) -> DataFrame:
     listed = members.join(main, "run")
     x, y = listed.where("component != main").alias("x"), listed.where("component = main").alias("y")
     return (x.join(y, (F.col("x.run") == F.col("y.run")) & _fits(F.col("x.n_shingles"), F.col("y.n_shingles")))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
 
 def _leader_pairs(members: DataFrame, seed: int) -> DataFrame:
@@ -126,7 +126,7 @@ def _leader_pairs(members: DataFrame, seed: int) -> DataFrame:
     leader = F.col("leader")
     return (members.join(leaders, "run").withColumn("leader", F.explode(F.array_distinct("leaders")))
             .where((F.col("component") != leader["component"]) & _fits(F.col("n_shingles"), leader["n_shingles"]))
-            .select(F.least("id", leader["id"]).alias("a"), F.greatest("id", leader["id"]).alias("b")).distinct())
+            .select(F.least("id", leader["id"]).alias("a"), F.greatest("id", leader["id"]).alias("b")))
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
@@ -168,9 +168,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return both.mapInPandas(run, "a long, b long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs that are links."""
-    possible = checkpointed(_possible(pairs, sets, SKETCH_VALUES))
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that are links. ``texts`` holds (id, text, sketch)."""
+    possible = checkpointed(_possible(pairs, texts, SKETCH_VALUES))
     return checkpointed(_verified(possible, texts, SHINGLE_WORDS).distinct())
 
 
@@ -196,19 +196,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                   .select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "sets")
     shared = checkpointed(_shared_runs(sets))
     long = shared.where(F.col("n") > LIST_PAIRS)
-    listed = shared.select("id").distinct()
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(listed, "id", "left_semi"), "texts")
-    found = _linked(_short_list_pairs(shared), sets, texts)
+    listed = sets.select("id", "sketch").join(shared.select("id").distinct(), "id", "left_semi")
+    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(listed, "id"), "texts")
+    alone = long.withColumn("component", F.col("id"))
+    found = _linked(_short_list_pairs(shared).union(_leader_pairs(alone, 0)).distinct(), texts)
     groups = connected_components(links.union(found))
-    seed = 0
+    seed = LEADERS
     while not long.isEmpty():
-        found = _linked(_leader_pairs(_grouped(long, groups), seed), sets, texts)
+        members = checkpointed(_grouped(long, groups))
+        found = _linked(_leader_pairs(members, seed).union(_outsider_pairs(members)).distinct(), texts)
         if found.isEmpty():
             break
         groups = _merged(groups, found)
         seed += LEADERS
-    if seed:
-        groups = _merged(groups, _linked(_outsider_pairs(_grouped(long, groups)), sets, texts))
     component = F.coalesce("component", "doc_id")
     return (made.join(groups, made["doc_id"] == groups["id"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
