@@ -9,10 +9,10 @@ their union, then, if that leaves the link possible, on their full shingle sets.
 
 In a long list, not every pair is compared: each text is compared with a few leaders
 drawn from the list, unless it is already in a leader's group, and this is repeated with
-new leaders until a pass finds no link. From the second pass on, the texts outside a
-list's main group, if they are few, are compared with all of it. So a group of thousands
-of near copies is joined with work in proportion to its size. A very common passage makes
-long lists too; its texts' other runs still find their own near copies.
+new leaders until a pass finds no link. The few texts that are then left outside a list's
+main group are compared with all of it. So a group of thousands of near copies is joined
+with work in proportion to its size. A very common passage makes long lists too; its
+texts' other runs still find their own near copies.
 
 Runs of three are used, of two where a set has fewer than twelve shingles: when at least three
 quarters of a union are shared, so long a run of shared values must exist in sets that
@@ -41,7 +41,7 @@ SKETCH_VALUES = 64
 LIST_PAIRS = 12
 #: Leaders drawn from each longer list in every pass.
 LEADERS = 4
-#: Texts outside a list's main group that are compared with all of it.
+#: Texts outside a list's main group that are compared with all of it at the end.
 OUTSIDERS = 64
 #: A union sample with a share this many standard deviations below the limit rules a link out.
 DEVIATIONS = 4.5
@@ -204,8 +204,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     seed = LEADERS
     while not long.isEmpty():
         members = checkpointed(_grouped(long, groups))
-        found = _linked(_leader_pairs(members, seed).union(_outsider_pairs(members)).distinct(), texts)
+        found = _linked(_leader_pairs(members, seed).distinct(), texts)
         if found.isEmpty():
+            groups = _merged(groups, _linked(_outsider_pairs(members).distinct(), texts))
             break
         groups = _merged(groups, found)
         seed += LEADERS
