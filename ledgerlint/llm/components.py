@@ -25,18 +25,18 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Every round links the larger neighbours of each vertex, then its smaller ones, to the
     smallest, until every component is a star around its smallest id. Only links are
     kept, at most one per vertex and neighbour, and a hub's neighbours are combined
-    before the shuffle. Each round is checkpointed; the driver sees two numbers of it.
+    before the shuffle. Each round is checkpointed; the driver only learns whether any
+    vertex still lies between others.
     """
     edges = checkpointed(links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
                          .where("a != b").distinct())
-    before = None
     while True:
-        size = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if size == before or not size[0]:
+        both = edges.select(F.col("a").alias("id"), F.col("b").alias("other")).union(edges.select("b", "a"))
+        between = both.groupBy("id").agg(F.count_if(F.col("other") < F.col("id")).alias("smaller"),
+                                         F.count_if(F.col("other") > F.col("id")).alias("larger"))
+        if between.where("smaller > 1 or (smaller = 1 and larger > 0)").isEmpty():
             return edges.select(F.col("b").alias("id"), F.col("a").alias("component")).union(
                 edges.select("a", "a").distinct())
-        before = size
-        both = edges.select(F.col("a").alias("id"), F.col("b").alias("other")).union(edges.select("b", "a"))
-        wide = _to_smallest(both, larger_only=True).distinct()
+        wide = _to_smallest(both, larger_only=True)
         edges = checkpointed(_to_smallest(wide.select(F.col("b").alias("id"), F.col("a").alias("other")),
                                           larger_only=False).distinct())

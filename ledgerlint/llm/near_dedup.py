@@ -10,7 +10,7 @@ their union, then, if that leaves the link possible, on their full shingle sets.
 In a long list, not every pair is compared: each text is compared with a few leaders
 drawn from the list, unless it is already in a leader's group, and this is repeated with
 new leaders until a pass finds no link. The few texts that are then left outside a list's
-main group are compared with all of it. So a group of thousands of near copies is joined
+main group are compared with the whole list. So a group of thousands of near copies is joined
 with work in proportion to its size. A very common passage makes long lists too; its
 texts' other runs still find their own near copies.
 
@@ -41,7 +41,7 @@ SKETCH_VALUES = 64
 LIST_PAIRS = 12
 #: Leaders drawn from each longer list in every pass.
 LEADERS = 4
-#: Texts outside a list's main group that are compared with all of it at the end.
+#: Texts outside a list's main group that are compared with the whole list at the end.
 OUTSIDERS = 64
 #: A union sample with a share this many standard deviations below the limit rules a link out.
 DEVIATIONS = 4.5
@@ -105,14 +105,15 @@ def _grouped(long: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _outsider_pairs(members: DataFrame) -> DataFrame:
-    """Each text outside its list's main group with all of that group, in lists with few of them."""
+    """Each text outside its list's main group with all texts of other groups, in lists with few such texts."""
     parts = members.groupBy("run", "n", "component").agg(F.count(F.lit(1)).alias("size"))
     main = (parts.groupBy("run", "n").agg(F.max(F.struct("size", "component")).alias("main"))
             .where((F.col("main.size") < F.col("n")) & (F.col("n") - F.col("main.size") <= OUTSIDERS))
             .select("run", F.col("main.component").alias("main")))
     listed = members.join(main, "run")
-    x, y = listed.where("component != main").alias("x"), listed.where("component = main").alias("y")
-    return (x.join(y, (F.col("x.run") == F.col("y.run")) & _fits(F.col("x.n_shingles"), F.col("y.n_shingles")))
+    x, y = listed.where("component != main").alias("x"), listed.alias("y")
+    return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.component") != F.col("y.component"))
+                   & _fits(F.col("x.n_shingles"), F.col("y.n_shingles")))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
 
@@ -129,15 +130,16 @@ def _leader_pairs(members: DataFrame, seed: int) -> DataFrame:
             .select(F.least("id", leader["id"]).alias("a"), F.greatest("id", leader["id"]).alias("b")))
 
 
-def _possible(pairs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
-    """The pairs whose union sample does not rule out a link."""
+def _possible(pairs: DataFrame, sets: DataFrame, k: int = SKETCH_VALUES) -> DataFrame:
+    """(a, b, likely) for the pairs whose union sample does not rule out a link; ``likely``
+    where the sample itself is similar enough."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b"))
     limit = SIMILARITY_PERCENT / 100
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
+            shares, least = [], []
             for x, y in zip(batch["sketch_a"], batch["sketch_b"]):
                 x, y = x.view(np.uint64), y.view(np.uint64)
                 merged = np.sort(np.concatenate([x, y]))
@@ -145,33 +147,51 @@ def _possible(pairs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
                 # Distinct values before each repeated one; only the first k are a sample of the union.
                 place = np.arange(len(again))[again] - np.arange(again.sum())
                 union = min(k, len(merged) - len(place)) if len(x) == k or len(y) == k else len(merged) - len(place)
-                share = (place < union).sum() / union
-                keep.append(share >= limit - DEVIATIONS * (limit * (1 - limit) / union) ** 0.5)
-            yield batch.loc[keep, ["a", "b"]]
-
-    return both.mapInPandas(run, "a long, b long")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+                shares.append((place < union).sum() / union)
+                least.append(limit - DEVIATIONS * (limit * (1 - limit) / union) ** 0.5)
+            shares = np.array(shares)
+            out = batch[["a", "b"]].assign(likely=shares >= limit)
+            yield out[shares >= np.array(least)]
+
+    return both.mapInPandas(run, "a long, b long, likely boolean")
+
+
+def _one_each(possible: DataFrame) -> DataFrame:
+    """One pair per text, a likely one if there is any. All texts prefer the same partners, so
+    these few pairs already join most of a group."""
+    ends = possible.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other"), "likely"),
+                                             F.struct(F.col("b").alias("id"), F.col("a").alias("other"), "likely")))
+                           .alias("end")).select("end.*")
+    partner = F.min(F.struct(~F.col("likely"), F.xxhash64("other", F.lit(0)), "other"))["other"]
+    return (ends.groupBy("id").agg(partner.alias("other"))
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose texts are not in one group yet."""
+    def of(end: str) -> DataFrame:
+        return groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
+    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough. Only their texts are shuffled."""
+    pairs = stored(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(ends, "id"), "texts")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
-            for x, y in zip(shingle_sets(batch["text_a"], size), shingle_sets(batch["text_b"], size)):
+            for x, y in zip(shingle_sets(batch["text_a"], SHINGLE_WORDS), shingle_sets(batch["text_b"], SHINGLE_WORDS)):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    return both.mapInPandas(run, "a long, b long")
-
-
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs that are links. ``texts`` holds (id, text, sketch)."""
-    possible = checkpointed(_possible(pairs, texts, SKETCH_VALUES))
-    return checkpointed(_verified(possible, texts, SHINGLE_WORDS).distinct())
+    return stored(both.mapInPandas(run, "a long, b long"), "links")
 
 
 def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:
@@ -194,22 +214,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = made.join(same.where("copies > 1"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     sets = stored(made.join(same, (made["digest"] == same["digest"]) & (made["doc_id"] == same["id"]))
                   .select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "sets")
-    shared = checkpointed(_shared_runs(sets))
+    shared = stored(_shared_runs(sets), "runs")
     long = shared.where(F.col("n") > LIST_PAIRS)
-    listed = sets.select("id", "sketch").join(shared.select("id").distinct(), "id", "left_semi")
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(listed, "id"), "texts")
     alone = long.withColumn("component", F.col("id"))
-    found = _linked(_short_list_pairs(shared).union(_leader_pairs(alone, 0)).distinct(), texts)
-    groups = connected_components(links.union(found))
+    possible = stored(_possible(_short_list_pairs(shared).union(_leader_pairs(alone, 0)).distinct(), sets), "possible")
+    groups = connected_components(links.union(_verified(_one_each(possible), docs)))
+    rest = _apart(possible, groups)
     seed = LEADERS
-    while not long.isEmpty():
-        members = checkpointed(_grouped(long, groups))
-        found = _linked(_leader_pairs(members, seed).distinct(), texts)
+    while True:
+        led = _leader_pairs(_grouped(long, groups), seed).distinct()
+        found = _verified(rest.union(_possible(led, sets).select("a", "b")).distinct(), docs)
         if found.isEmpty():
-            groups = _merged(groups, _linked(_outsider_pairs(members).distinct(), texts))
             break
         groups = _merged(groups, found)
+        rest = rest.limit(0)
         seed += LEADERS
+    outside = _outsider_pairs(checkpointed(_grouped(long, groups))).distinct()
+    groups = _merged(groups, _verified(_possible(outside, sets).select("a", "b"), docs))
     component = F.coalesce("component", "doc_id")
     return (made.join(groups, made["doc_id"] == groups["id"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
