@@ -2,9 +2,8 @@
 
 Each line hash gets a HyperLogLog sketch of the sites that show it; sketches merge in the
 aggregation, whatever the number of documents. Lines whose estimate is close to the limit
-have their sites counted exactly. A document made mostly of widespread lines is a copy of
-another document rather than text with boilerplate around it, and is left whole for
-document-level deduplication.
+have their sites counted exactly. A text without any line of its own is a copy rather than
+text with boilerplate around it, and is left whole for document-level deduplication.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ MIN_SITES = 10
 #: Sketches of 2**8 registers have a relative standard error of 6.5 %; the band of exact counts is over three of them.
 REGISTERS_LOG2 = 8
 BAND = 0.2
-#: The largest share of a text's characters that is taken as boilerplate.
-MOST_BOILERPLATE = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -48,8 +45,8 @@ def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and their number as ``lines_removed``.
 
-    Every row stays. NULL and empty texts are unchanged, as are texts of which boilerplate
-    makes up more than half. Equal texts are cut alike.
+    Every row stays. NULL and empty texts are unchanged, as are texts in which every line that
+    is not blank is boilerplate. Equal texts are cut alike.
     """
     lines = widespread_lines(docs, site, min_sites)
     text_key = F.xxhash64("text")
@@ -58,8 +55,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     parts = _lines(F.col("text"))
     kept = F.filter(parts, lambda x: ~F.array_contains("cut", _key(x)))
     # What was found grows with the documents, so it is shuffled at every size and never broadcast.
-    mostly_own = F.length(F.array_join("kept", "\n")) >= (1 - MOST_BOILERPLATE) * F.length("text")
-    cut = F.col("cut").isNotNull() & mostly_own
+    cut = F.col("cut").isNotNull() & F.exists("kept", lambda x: F.trim(x) != "")
     return (docs.withColumn("text_key", text_key).join(found.hint("merge"), "text_key", "left")
             .withColumn("kept", F.when(F.col("cut").isNotNull(), kept))
             .select(*[F.when(cut, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("text") if c == "text"
@@ -68,5 +64,5 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
+    """Every document without the lines that ten or more sources share. Documents made of such lines alone stay whole."""
     return remove_boilerplate(spark.read.parquet(f"{data_dir}/documents.parquet"))
