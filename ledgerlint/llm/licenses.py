@@ -3,7 +3,7 @@
 Words that occur in licence phrases and notices are weighed by how few documents of the
 corpus contain them. Every template is indexed by its rarest words and their positions. In
 a file, each occurrence of such a word votes for the place where the template would begin;
-places with enough weight are verified by the template's mandatory phrase.
+places with enough weight are verified by the template's mandatory phrase in the same file.
 """
 
 from __future__ import annotations
@@ -107,20 +107,24 @@ class _Index:
             rare = np.argsort(-weight, kind="stable")[:RARE_WORDS]
             self.notices.append((t.label, words, rare, weight[rare], *anchored(t.mandatory)))
 
-    def notice_places(self, words: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """(label, places, agreement) of the notices found in ``words``."""
+    def notice_places(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """(label, texts, agreement) of the notices found in the texts that ``bounds`` parts ``words`` into."""
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         for label, notice, rare, weight, mandatory, rarest in self.notices:
             verified = _places(words, mandatory, rarest)
+            verified = verified[owner[verified] == owner[verified + len(mandatory) - 1]]
             if not len(verified):
                 continue
-            begins = [np.flatnonzero(words == notice[i]) - i for i in rare]
+            # A text may leave out a template's first words, which puts the place before its own first word.
+            # With a template's length between texts, no place gets votes from two of them.
+            at = np.arange(len(words)) + owner * len(notice)
+            begins = [at[words == notice[i]] - i for i in rare]
             place, which = np.unique(np.concatenate(begins), return_inverse=True)
             share = np.bincount(which, np.repeat(weight, list(map(len, begins)))) / weight.sum()
             place, share = place[share >= AGREEMENT], share[share >= AGREEMENT]
-            nearest = np.searchsorted(verified, place)
-            inside = (nearest < len(verified)) & (
-                verified[np.minimum(nearest, len(verified) - 1)] <= place + len(notice) - len(mandatory))
-            yield label, place[inside], share[inside]
+            nearest = verified[np.minimum(np.searchsorted(at[verified], place), len(verified) - 1)]
+            inside = (place <= at[nearest]) & (at[nearest] <= place + len(notice) - len(mandatory))
+            yield label, owner[nearest[inside]], share[inside]
 
 
 def scan_licenses(docs: DataFrame, frequencies: Mapping[int, int]) -> DataFrame:
@@ -152,8 +156,8 @@ def scan_licenses(docs: DataFrame, frequencies: Mapping[int, int]) -> DataFrame:
                         part[text][1].append(at)
                         part[text][2].add(label)
                         part[text][4] = 1.0
-                for label, places, share in index.notice_places(words):
-                    for (text, _), agreed in zip(whole(places, 1), share.tolist()):
+                for label, texts, share in index.notice_places(words, bounds):
+                    for text, agreed in zip(texts.tolist(), share.tolist()):
                         part[text][3].add(label)
                         part[text][4] = max(part[text][4], min(agreed, 1.0))
                 rows += part
