@@ -9,10 +9,11 @@ their union, then, if that leaves the link possible, on their full shingle sets.
 
 In a long list, not every pair is compared: each text is compared with a few leaders
 drawn from the list, unless it is already in a leader's group, and this is repeated with
-new leaders until a pass finds no link. The few texts that are then left outside a list's
-main group are compared with the whole list. So a group of thousands of near copies is joined
-with work in proportion to its size. A very common passage makes long lists too; its
-texts' other runs still find their own near copies.
+new leaders until a pass finds no link. If few texts are then left outside a list's main group,
+they are compared with the whole list. So a group of thousands of near copies is joined
+with work in proportion to its size. A very common passage makes long lists too, with many
+texts outside any group. Their links are found by their rarest shingles: of two texts that share
+three quarters of their shingles, the rarer quarters, and one shingle more, have one in common.
 
 Runs of three are used, of two where a set has fewer than twelve shingles: when at least three
 quarters of a union are shared, so long a run of shared values must exist in sets that
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
@@ -41,7 +42,7 @@ SKETCH_VALUES = 64
 LIST_PAIRS = 12
 #: Leaders drawn from each longer list in every pass.
 LEADERS = 4
-#: Texts outside a list's main group that are compared with the whole list at the end.
+#: Up to this many texts outside a list's main group are compared with the whole list at the end.
 OUTSIDERS = 64
 #: A union sample with a share this many standard deviations below the limit rules a link out.
 DEVIATIONS = 4.5
@@ -104,19 +105,48 @@ def _grouped(long: DataFrame, groups: DataFrame) -> DataFrame:
             .select("run", "n", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
 
 
-def _outsider_pairs(members: DataFrame) -> DataFrame:
-    """Each text outside its list's main group with all texts of other groups, in lists with few such texts."""
-    parts = members.groupBy("run", "n", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = (parts.groupBy("run", "n").agg(F.max(F.struct("size", "component")).alias("main"))
-            .where((F.col("main.size") < F.col("n")) & (F.col("n") - F.col("main.size") <= OUTSIDERS))
-            .select("run", F.col("main.component").alias("main")))
-    listed = members.join(main, "run")
+def _divided(members: DataFrame) -> DataFrame:
+    """(run, main, outside) of the lists with texts of several groups: the largest group, and how many texts are in others."""
+    parts = members.groupBy("run", "component").agg(F.count(F.lit(1)).alias("size"))
+    return (parts.groupBy("run").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
+            .select("run", F.col("main.component").alias("main"), (F.col("n") - F.col("main.size")).alias("outside"))
+            .where("outside > 0"))
+
+
+def _outsider_pairs(members: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each text outside its list's main group with all texts of other groups, where as many shingles
+    as both can share (``most``) are enough for a link."""
+    listed = members.join(lists.select("run", "main"), "run")
     x, y = listed.where("component != main").alias("x"), listed.alias("y")
-    return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.component") != F.col("y.component"))
-                   & _fits(F.col("x.n_shingles"), F.col("y.n_shingles")))
+    enough = ((100 + SIMILARITY_PERCENT) * F.least("x.most", "y.most")
+              >= SIMILARITY_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles")))
+    return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.component") != F.col("y.component")) & enough)
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
 
+def _rarest_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(run, id, n_shingles, component, most) with each text's rarest shingles as its runs, so many that
+    any two of the texts that are similar enough have one in common. ``most`` counts the text's shingles
+    from this one to the commonest: two texts share no more if this is the rarest that they share."""
+    ids = members.select("id", "component").distinct()
+    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id"), "crowded-texts")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, found in enumerate(shingle_sets(batch["text"], SHINGLE_WORDS)):
+                yield pd.DataFrame({"run": found.view(np.int64), "n_shingles": len(found)}).assign(
+                    id=batch["id"].iat[i], component=batch["component"].iat[i], text_key=batch["text_key"].iat[i])
+
+    entries = texts.withColumn("text_key", F.xxhash64("text")).mapInPandas(
+        run, "run long, n_shingles long, id long, component long, text_key long")
+    shared = entries.join(entries.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "run")
+    # Rows can repeat an id, with the same text or another one; equal shingles of equal texts rank the same.
+    commonest = Window.partitionBy("id", "text_key").orderBy(F.desc("n"), "run")
+    return (shared.withColumn("most", F.dense_rank().over(commonest))
+            .where(100 * F.col("most") >= SIMILARITY_PERCENT * F.col("n_shingles"))
+            .select("run", "id", "n_shingles", "component", "most"))
+
+
 def _leader_pairs(members: DataFrame, seed: int) -> DataFrame:
     """Each member of a long list with the list's leaders that are not yet in its group. Leaders
     are drawn by their id alone, so the lists of one group share most of them."""
@@ -229,7 +259,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         groups = _merged(groups, found)
         rest = rest.limit(0)
         seed += LEADERS
-    outside = _outsider_pairs(checkpointed(_grouped(long, groups))).distinct()
+    members = checkpointed(_grouped(long, groups).withColumn("most", F.col("n_shingles")))
+    lists = checkpointed(_divided(members))
+    crowded = members.join(lists.where(F.col("outside") > OUTSIDERS), "run")
+    rare = stored(_rarest_shingles(crowded, docs), "rarest-shingles")
+    outside = (_outsider_pairs(members, lists.where(F.col("outside") <= OUTSIDERS))
+               .union(_outsider_pairs(rare, _divided(rare))).distinct())
     groups = _merged(groups, _verified(_possible(outside, sets).select("a", "b"), docs))
     component = F.coalesce("component", "doc_id")
     return (made.join(groups, made["doc_id"] == groups["id"], "left")
