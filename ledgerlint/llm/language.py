@@ -188,8 +188,11 @@ def _held_out(doc_id: Column) -> Column:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without texts that have no letters or resemble no learned language. Missing
-    ``lang`` values are filled in with the language found; given ones stay."""
+    ``lang`` values are filled in with the language found; given ones stay. If no language can be
+    learned, only texts without letters go."""
     parser = learn_languages(docs.where(~_held_out(F.col("doc_id"))))
+    if not parser.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, parser).where(
         (F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_length") >= SHORTEST_PHRASES))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
