@@ -4,9 +4,9 @@ A text is cut at the special tokens and then into pieces (words with their leadi
 space, numbers, punctuation, white space). Within a piece, a segment tree holds the merge
 rank of every adjacent token pair. Its root yields the leftmost pair of the lowest rank;
 merging that pair changes three leaves, and each change climbs the tree in a logarithmic
-number of steps. This repeats until no pair can be merged. The trees of many pieces are
-kept side by side in one array, so numpy merges all of them at once. Encoded pieces are
-remembered in a table of bounded size.
+number of steps. This repeats until no pair can be merged. The trees of many short pieces are
+kept side by side in one array, so numpy merges all of them at once; a long piece has a tree
+of its own. Encoded pieces are remembered in a table of bounded size.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -30,9 +31,15 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 ASCII_PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+"
                 r"|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 _NONE = np.int64(1) << np.int64(62)
-_REMEMBERED = 600_000
-_TREE_CELLS = 1 << 20
-_GROUP_CHARS = 1 << 21
+#: Bytes that remembered pieces may take in each worker, and about what an entry takes beside its contents.
+_REMEMBERED_BYTES = 32 << 20
+_ENTRY_BYTES = 160
+#: Pieces of at most 2 ** 6 bytes are merged side by side.
+_SHORT = 6
+_TREE_CELLS = 1 << 18
+_GROUP_CHARS = 1 << 19
+#: Texts encoded at a time.
+_ROWS = 1000
 
 
 def _byte_signs() -> dict[str, int]:
@@ -71,6 +78,8 @@ class BytePairCodec:
 
     def _start(self) -> None:
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
+        self.rank_by_pair: dict[int, int] = {}
         self.split_any = regex.compile(PIECES).findall
         self.split_ascii = re.compile(ASCII_PIECES).findall
         # The longer of two special tokens that start alike wins.
@@ -78,7 +87,8 @@ class BytePairCodec:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, names)) + ")").split if names else None
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("known", "split_any", "split_ascii", "cut")}
+        return {k: v for k, v in self.__dict__.items() 
+                if k not in ("known", "known_bytes", "rank_by_pair", "split_any", "split_ascii", "cut")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -133,15 +143,56 @@ class BytePairCodec:
             yield flat[start:end]
             start = end
 
+    def _merge_long(self, piece: bytes) -> bytes:
+        """Token ids, as 32-bit integers, of one piece of any length."""
+        shift = max(len(piece) - 1, 1).bit_length()
+        leaves, size, last, none = 1 << shift, self.size, len(piece), int(_NONE)
+        ranks = self.rank_by_pair = self.rank_by_pair or dict(zip(self.pairs.tolist(), self.rank_of.tolist()))
+        first = self.byte_ids[np.frombuffer(piece, np.uint8)]
+        nodes = np.full(2 * leaves, _NONE, np.int64)
+        nodes[leaves:leaves + last - 1] = self._ranks(first[:-1], first[1:], np.arange(last - 1), shift)
+        for level in range(shift - 1, -1, -1):
+            lo = 1 << level
+            nodes[lo:2 * lo] = nodes[2 * lo:4 * lo].reshape(lo, 2).min(axis=1)
+        tree, ids = array("q", nodes.tobytes()), array("q", first.tobytes())
+        after, before = array("q", range(1, last + 1)), array("q", range(-1, last))
+        while (best := tree[1]) < none:
+            at = best & (leaves - 1)
+            gone, behind = after[at], before[at]
+            ahead = after[at] = after[gone]
+            before[ahead] = at
+            ids[at], ids[gone] = int(self.merged[best >> shift]), -1
+            changed = [(gone, none), (at, none)]
+            if ahead < last and (rank := ranks.get(ids[at] * size + ids[ahead])) is not None:
+                changed[1] = at, rank << shift | at
+            if behind >= 0:
+                rank = ranks.get(ids[behind] * size + ids[at])
+                changed.append((behind, none if rank is None else rank << shift | behind))
+            for leaf, value in changed:
+                node = leaf + leaves
+                tree[node] = value
+                while node > 1:
+                    value = min(value, tree[node ^ 1])
+                    node >>= 1
+                    if tree[node] == value:
+                        break
+                    tree[node] = value
+        found = np.frombuffer(ids, np.int64)
+        return found[found >= 0].astype(np.int32).tobytes()
+
     def _learn(self, pieces: set[str]) -> None:
         by_size: dict[int, list[str]] = {}
         for piece in pieces:
             by_size.setdefault(max(len(piece.encode()) - 1, 1).bit_length(), []).append(piece)
         for shift, group in by_size.items():
+            if shift > _SHORT:
+                self.known.update((p, self._merge_long(p.encode())) for p in group)
+                continue
             step = max(1, _TREE_CELLS >> (shift + 2))
             for i in range(0, len(group), step):
                 part = group[i:i + step]
                 self.known.update(zip(part, self._merge([p.encode() for p in part], shift)))
+        self.known_bytes += sum(_ENTRY_BYTES + len(p) + len(self.known[p]) for p in pieces)
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each whole text; a missing or empty text has none."""
@@ -160,9 +211,9 @@ class BytePairCodec:
         known = self.known
         pieces = set().union(*(part for parts in group for part in parts if type(part) is list))
         new = {p for p in pieces if p not in known}
-        if len(known) + len(new) > _REMEMBERED:
+        if self.known_bytes > _REMEMBERED_BYTES:
             known.clear()
-            new = pieces
+            self.known_bytes, new = 0, pieces
         if new:
             self._learn(new)
         for parts in group:
@@ -193,7 +244,7 @@ def _with_codec(docs: DataFrame, path: str, columns: list[T.StructField], work)
     kept = [f for f in docs.schema.fields if f.name not in names]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[i:i + _ROWS] for whole in batches for i in range(0, len(whole), _ROWS)):
             yield batch.assign(**work(shared.value, batch))[[f.name for f in kept] + [c.name for c in columns]]
 
     return docs.mapInPandas(run, T.StructType(kept + columns))

@@ -23,16 +23,15 @@ fit a sketch; in larger ones, all 62 runs miss with a probability below 1e-6.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
 from .components import connected_components
-from .stored import stored
+from .stored import short_lived, small_batches, stored
 from .words import mix, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -46,6 +45,11 @@ LEADERS = 4
 OUTSIDERS = 64
 #: A union sample with a share this many standard deviations below the limit rules a link out.
 DEVIATIONS = 4.5
+#: Pairs of whole texts, or whole texts, that a Python worker holds at a time.
+TEXTS_HELD = 256
+
+#: Writes an intermediate table under a name and returns it as read back.
+Keep = Callable[[DataFrame, str], DataFrame]
 
 
 def _runs(sketch: np.ndarray, n: int) -> np.ndarray:
@@ -124,12 +128,12 @@ def _outsider_pairs(members: DataFrame, lists: DataFrame) -> DataFrame:
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
 
-def _rarest_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
+def _rarest_shingles(members: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
     """(run, id, n_shingles, component, most) with each text's rarest shingles as its runs, so many that
     any two of the texts that are similar enough have one in common. ``most`` counts the text's shingles
     from this one to the commonest: two texts share no more if this is the rarest that they share."""
     ids = members.select("id", "component").distinct()
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id"), "crowded-texts")
+    texts = keep(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id"), "crowded-texts")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -207,12 +211,6 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough. Only their texts are shuffled."""
-    pairs = stored(pairs, "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(ends, "id"), "texts")
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
@@ -221,7 +219,14 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    return stored(both.mapInPandas(run, "a long, b long"), "links")
+    spark = docs.sparkSession
+    with short_lived(spark, "verification") as keep_for_now, small_batches(spark, TEXTS_HELD):
+        pairs = keep_for_now(pairs, "pairs")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        texts = keep_for_now(docs.select(F.col("doc_id").alias("id"), "text").join(ends, "id"), "texts")
+        both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
+        return stored(both.mapInPandas(run, "a long, b long"), "links")
 
 
 def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:
@@ -229,25 +234,18 @@ def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:
     return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) per row of ``docs`` (doc_id, text).
-
-    Texts are linked when their sets of five-word shingles have a Jaccard similarity of
-    0.75 or more; ``component_id`` is the smallest doc_id reachable by links and ``kept``
-    marks its row. Words are lower-cased (A-Z). A text of one to four words is one shingle.
-    Empty and NULL texts link with nothing. Rows that share a doc_id are each reported, in
-    one component. A row without a doc_id links with nothing, has no component and is kept.
-    """
-    made = stored(sketches(docs), "sketches")
+def _linked_groups(made: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
+    """(id, component) of the texts that link with others, from their sketches ``made``."""
+    spark = docs.sparkSession
     same = (made.where("digest is not null and doc_id is not null").groupBy("digest")
             .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     links = made.join(same.where("copies > 1"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    sets = stored(made.join(same, (made["digest"] == same["digest"]) & (made["doc_id"] == same["id"]))
-                  .select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "sets")
-    shared = stored(_shared_runs(sets), "runs")
+    sets = keep(made.join(same, (made["digest"] == same["digest"]) & (made["doc_id"] == same["id"]))
+                .select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "sets")
+    shared = keep(_shared_runs(sets), "runs")
     long = shared.where(F.col("n") > LIST_PAIRS)
     alone = long.withColumn("component", F.col("id"))
-    possible = stored(_possible(_short_list_pairs(shared).union(_leader_pairs(alone, 0)).distinct(), sets), "possible")
+    possible = keep(_possible(_short_list_pairs(shared).union(_leader_pairs(alone, 0)).distinct(), sets), "possible")
     groups = connected_components(links.union(_verified(_one_each(possible), docs)))
     rest = _apart(possible, groups)
     seed = LEADERS
@@ -259,13 +257,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         groups = _merged(groups, found)
         rest = rest.limit(0)
         seed += LEADERS
-    members = checkpointed(_grouped(long, groups).withColumn("most", F.col("n_shingles")))
-    lists = checkpointed(_divided(members))
+    members = keep(_grouped(long, groups).withColumn("most", F.col("n_shingles")), "members")
+    lists = keep(_divided(members), "lists")
     crowded = members.join(lists.where(F.col("outside") > OUTSIDERS), "run")
-    rare = stored(_rarest_shingles(crowded, docs), "rarest-shingles")
+    with small_batches(spark, TEXTS_HELD):
+        rare = keep(_rarest_shingles(crowded, docs, keep), "rarest-shingles")
     outside = (_outsider_pairs(members, lists.where(F.col("outside") <= OUTSIDERS))
                .union(_outsider_pairs(rare, _divided(rare))).distinct())
-    groups = _merged(groups, _verified(_possible(outside, sets).select("a", "b"), docs))
+    return _merged(groups, _verified(_possible(outside, sets).select("a", "b"), docs))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) per row of ``docs`` (doc_id, text).
+
+    Texts are linked when their sets of five-word shingles have a Jaccard similarity of
+    0.75 or more; ``component_id`` is the smallest doc_id reachable by links and ``kept``
+    marks its row. Words are lower-cased (A-Z). A text of one to four words is one shingle.
+    Empty and NULL texts link with nothing. Rows that share a doc_id are each reported, in
+    one component. A row without a doc_id links with nothing, has no component and is kept.
+    """
+    spark = docs.sparkSession
+    made = stored(sketches(docs), "sketches")
+    with short_lived(spark, "near-duplicates") as keep:
+        groups = _linked_groups(made, docs, keep)
     component = F.coalesce("component", "doc_id")
     return (made.join(groups, made["doc_id"] == groups["id"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),

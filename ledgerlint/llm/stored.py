@@ -2,15 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_work_dir
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet to a new folder below the shared checkpoint folder and read
     back. Unlike a checkpoint, each reader then loads only the columns that it uses."""
-    spark = df.sparkSession
-    path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, new_work_dir(df.sparkSession, purpose))
+
+
+@contextmanager
+def short_lived(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Like :func:`stored`, for tables that nothing reads after the ``with`` block: yields a function
+    of (df, name). The block's folder, new in each run, is removed at its end."""
+    root = new_work_dir(spark, purpose)
+    try:
+        yield lambda df, name: _written(df, f"{root}/{name}")
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs that run inside the block hand Python workers at most so many rows at a time, so
+    that batches of long texts fit in memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
