@@ -69,8 +69,9 @@ def hashed_words(texts: Sequence[str | None], separators: np.ndarray = WHITE_SPA
                  ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per group of consecutive texts: the hashes of all their words, and the offsets at
     which each text's words begin (one more entry than texts). Missing texts have no words."""
+    gap = bytes([int(separators.argmax())])
     for chunk in _chunks(texts):
-        data = np.frombuffer(b" ".join(chunk) + b" ", np.uint8)
+        data = np.frombuffer(gap.join(chunk) + gap, np.uint8)
         up, down = _Powers.upto(len(data) + 1)
         inside = ~separators[data]
         edges = np.flatnonzero(np.diff(inside, prepend=False))
