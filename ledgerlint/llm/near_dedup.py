@@ -45,7 +45,8 @@ LEADERS = 4
 OUTSIDERS = 64
 #: A union sample with a share this many standard deviations below the limit rules a link out.
 DEVIATIONS = 4.5
-#: Pairs of whole texts, or whole texts, that a Python worker holds at a time.
+#: Rows that a Python worker holds at a time, and how many of them where each has two whole texts.
+ROWS_HELD = 1000
 TEXTS_HELD = 256
 
 #: Writes an intermediate table under a name and returns it as read back.
@@ -277,8 +278,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     one component. A row without a doc_id links with nothing, has no component and is kept.
     """
     spark = docs.sparkSession
-    made = stored(sketches(docs), "sketches")
-    with short_lived(spark, "near-duplicates") as keep:
+    with short_lived(spark, "near-duplicates") as keep, small_batches(spark, ROWS_HELD):
+        made = stored(sketches(docs), "sketches")
         groups = _linked_groups(made, docs, keep)
     component = F.coalesce("component", "doc_id")
     return (made.join(groups, made["doc_id"] == groups["id"], "left")
