@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlint.llm import bpe, language, line_dedup, mixing, near_dedup
 from ledgerlint.llm.stored import stored
 
+#: Rows that a Python worker holds at a time. Whole texts can be long, so these are fewer than Spark's own default.
+BATCH_ROWS = 1000
+
+
+def _hold_few_rows(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a recognisable language; fill in missing language labels."""
+    _hold_few_rows(spark)
     return language.keep_identified(docs)
 
 
@@ -37,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each text's token ids."""
+    _hold_few_rows(spark)
     return bpe.encode_documents(docs, bpe.default_vocabulary())
 
 

@@ -28,7 +28,7 @@ SAMPLE_CHARACTERS = 300
 ALPHABET = 60
 SECTION = 512
 #: Texts parsed side by side.
-ROWS = 1000
+ROWS = 250
 #: Texts whose phrases are shorter than this on average resemble no learned language.
 SHORTEST_PHRASES = 1.8
 UNDETERMINED = "und"
