@@ -4,7 +4,7 @@ Layout of a run folder::
 
     violations/rule=<name>/part-*   one JSON Lines output per rule (empty rules too)
     run/part-*.txt                  the current run's name and a digest of its input files
-    counts/rule=<name>/part-*.json  {"violations": n, "run": name}; commits the rule for that run
+    counts/rule=<name>/part-*.json  {"violations": n, "error": text, "run": name}; commits the rule for that run
     summary/part-*.txt              one JSON object of rule name -> count
     finished/part-*.txt             the name of the last run that ended, written last
 
@@ -13,13 +13,15 @@ attached last, so the rows are produced once). A rule is finished when its count
 committed; running again after a stop skips the rules that the stopped run finished, if
 the input files are still the same, and replaces all other output. The summary
 is rewritten from this run's rules only, after all of them have run, so a stopped
-run never looks finished.
+run never looks finished. A rule that cannot run has no violations but an error: its count
+is null there and in the summary, and the other rules run all the same.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -52,11 +54,11 @@ SUITE_RULES: dict[str, Rule] = {
     "target_amount": targets.target_amount_check,
 }
 
-COUNT_SCHEMA = "violations bigint"
+COUNT_SCHEMA = "violations bigint, error string"
 
 
 class SuiteFailure(RuntimeError):
-    """Some rules raised; the others ran and their outputs are committed."""
+    """Some rules raised; the others ran, and all outcomes and the summary are written."""
 
     def __init__(self, errors: Mapping[str, str]):
         super().__init__("rules failed: " + "; ".join(f"{k}: {v}" for k, v in errors.items()))
@@ -64,24 +66,25 @@ class SuiteFailure(RuntimeError):
 
 
 def sql_rule(text: str) -> Rule:
-    """A rule written as one Spark SQL statement over the tables, registered as views
+    """A rule written as one Spark SQL query over the tables, registered as views
     under their own names; its result rows are the violations."""
-    statement = text.strip().rstrip(";")
-
     def rule(t: Tables) -> DataFrame:
         t.register()
-        return t.spark.sql(statement)
+        return t.spark.sql(text)
     return rule
 
 
+def rule_files(spark: SparkSession, folder: str) -> dict[str, Rule]:
+    """Every ``*.sql`` file of ``folder`` as a rule of that name, in name order. A file is read when its rule
+    runs, so one that cannot be read fails alone."""
+    def rule(path: str) -> Rule:
+        return lambda t: sql_rule(spark.read.text(path, wholetext=True).first().value)(t)
+    return {name: rule(f"{folder}/{name}") for name in list_names(spark, folder) if name.endswith(".sql")}
+
+
 def rules_from_folder(spark: SparkSession, folder: str) -> dict[str, Rule]:
-    """Every ``*.sql`` file of ``folder`` as a rule named after the file, in name order."""
-    rules: dict[str, Rule] = {}
-    for name in list_names(spark, folder):
-        if name.endswith(".sql"):
-            text = spark.read.text(f"{folder}/{name}", wholetext=True).first().value
-            rules[name[:-4]] = sql_rule(text)
-    return rules
+    """Like :func:`rule_files`, with each rule named after its file without the ending."""
+    return {name.removesuffix(".sql"): rule for name, rule in rule_files(spark, folder).items()}
 
 
 def _state(spark: SparkSession, path: str) -> dict:
@@ -93,9 +96,16 @@ def _record(spark: SparkSession, path: str, state: dict) -> None:
     spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
-def _open_run(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """The unfinished run of ``out_dir`` over the same input files, or else a new one."""
+def _rule_folder(out_dir: str, part: str, name: str) -> str:
+    """Where one rule's output goes; signs that partition folders cannot hold are written as codes."""
+    safe = re.sub(r"""[\x00-\x1F\x7F"#%'*/:=?\\{}\[\]^]""", lambda sign: f"%{ord(sign[0]):02X}", name)
+    return f"{out_dir}/{part}/rule={safe}"
+
+
+def _open_run(spark: SparkSession, data_dir: str, out_dir: str, rule_dir: str | None = None) -> str:
+    """The unfinished run of ``out_dir`` over the same input and rule files, or else a new one."""
     files = [f for name in TABLES for f in files_below(spark, table_path(data_dir, name))]
+    files += files_below(spark, rule_dir) if rule_dir else []
     inputs = hashlib.sha256(json.dumps(files).encode()).hexdigest()
     last = _state(spark, f"{out_dir}/run")
     if last.get("inputs") == inputs and last["run"] != _state(spark, f"{out_dir}/finished").get("run"):
@@ -110,7 +120,7 @@ def _committed(spark: SparkSession, out_dir: str, run: str) -> set[str]:
     if not exists(spark, f"{out_dir}/counts"):
         return set()
     rows = spark.read.schema(f"{COUNT_SCHEMA}, run string, rule string").json(f"{out_dir}/counts")
-    return {r["rule"] for r in rows.where(F.col("run") == run).select("rule").collect()}
+    return {r["rule"] for r in rows.where((F.col("run") == run) & F.col("error").isNull()).select("rule").collect()}
 
 
 def run_rule(spark: SparkSession, name: str, violations: DataFrame, out_dir: str, run: str = "") -> int:
@@ -118,17 +128,27 @@ def run_rule(spark: SparkSession, name: str, violations: DataFrame, out_dir: str
     its count under the run's name. Returns the number of violations."""
     obs = Observation(f"suite_{name}")
     lines = json_lines(violations).observe(obs, F.count(F.lit(1)).alias("rows"))
-    lines.write.mode("overwrite").text(f"{out_dir}/violations/rule={name}")
+    lines.write.mode("overwrite").text(_rule_folder(out_dir, "violations", name))
     count = int(obs.get.get("rows", 0) or 0)
-    (spark.createDataFrame([(count, run)], f"{COUNT_SCHEMA}, run string").coalesce(1)
-     .write.mode("overwrite").json(f"{out_dir}/counts/rule={name}"))
+    _commit_rule(spark, name, out_dir, run, count)
     return count
 
 
+def _commit_rule(spark: SparkSession, name: str, out_dir: str, run: str, count: int | None, error: str | None = None) -> None:
+    (spark.createDataFrame([(count, error, run)], f"{COUNT_SCHEMA}, run string").coalesce(1)
+     .write.mode("overwrite").json(_rule_folder(out_dir, "counts", name)))
+
+
 def read_counts(spark: SparkSession, out_dir: str, names: Sequence[str]) -> DataFrame:
     """(rule, violations) of the committed rules among ``names``."""
+    return read_outcomes(spark, out_dir, names).select("rule", "violations")
+
+
+def read_outcomes(spark: SparkSession, out_dir: str, names: Sequence[str]) -> DataFrame:
+    """(rule, status, violations, error) of the rules among ``names``: ``ok`` with a count, or ``failed`` with an error."""
     counts = spark.read.schema(f"{COUNT_SCHEMA}, rule string").json(f"{out_dir}/counts")
-    return counts.where(F.col("rule").isin(list(names))).select("rule", "violations")
+    return counts.where(F.col("rule").isin(list(names))).select(
+        "rule", F.when(F.col("error").isNull(), "ok").otherwise("failed").alias("status"), "violations", "error")
 
 
 def write_summary(spark: SparkSession, out_dir: str, names: Sequence[str]) -> None:
@@ -141,7 +161,8 @@ def write_summary(spark: SparkSession, out_dir: str, names: Sequence[str]) -> No
 
 def run_suite(spark: SparkSession, data_dir: str, out_dir: str,
               rules: Mapping[str, Rule] | None = None, stop_after: int | None = None,
-              tables: Tables | None = None, parallelism: int = 8) -> DataFrame:
+              tables: Tables | None = None, parallelism: int = 8, rule_dir: str | None = None,
+              strict: bool = True) -> DataFrame:
     """Run the rules over the snapshot in ``data_dir`` and write their outputs to ``out_dir``.
 
     Tables are read with their declared schemas, verified against the files. Up to
@@ -149,7 +170,10 @@ def run_suite(spark: SparkSession, data_dir: str, out_dir: str,
     writing its own folders). ``stop_after`` ends the run after that many rules (a run
     cut short); running again into the same ``out_dir`` resumes it while the input files are
     the same. After a finished run, or with changed files, every rule runs anew and replaces its
-    earlier output. Returns the committed (rule, violations).
+    earlier output. ``rule_dir`` names the folder that the rules were read from, if any; changed files there begin a new run too.
+
+    If rules fail, :class:`SuiteFailure` is raised once everything else is written, and the next run repeats those
+    rules. Without ``strict`` the run counts as finished. Returns the committed (rule, violations).
     """
     rules = dict(rules or SUITE_RULES)
     t = tables if tables is not None else tables_of(spark, data_dir, verify=True)
@@ -159,7 +183,7 @@ def run_suite(spark: SparkSession, data_dir: str, out_dir: str,
     names = list(rules)
     if stop_after is not None:
         names = names[:stop_after]
-    run = _open_run(spark, data_dir, out_dir)
+    run = _open_run(spark, data_dir, out_dir, rule_dir)
     done = _committed(spark, out_dir, run)
     pending = [n for n in names if n not in done]
     errors: dict[str, str] = {}
@@ -169,18 +193,36 @@ def run_suite(spark: SparkSession, data_dir: str, out_dir: str,
             run_rule(spark, name, rules[name](t), out_dir, run)
         except Exception as exc:
             errors[name] = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
+            # Whatever an earlier run found must not pass for this run's violations.
+            spark.createDataFrame([], "line string").write.mode("overwrite").text(_rule_folder(out_dir, "violations", name))
+            _commit_rule(spark, name, out_dir, run, None, errors[name])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(run_one, pending))
-    if errors:
+    stopped = stop_after is not None and stop_after < len(rules)
+    if not stopped:
+        write_summary(spark, out_dir, list(rules))
+    if errors and strict:
         raise SuiteFailure(errors)
-    if stop_after is not None and stop_after < len(rules):
+    if stopped:
         return read_counts(spark, out_dir, names)
-    write_summary(spark, out_dir, list(rules))
     _record(spark, f"{out_dir}/finished", {"run": run})
     return read_counts(spark, out_dir, list(rules))
 
 
+def run_rule_folder(spark: SparkSession, data_dir: str, folder: str, out_dir: str) -> DataFrame:
+    """Run every ``*.sql`` file of ``folder`` as a rule over the snapshot in ``data_dir``.
+
+    Each file holds one query over the forecast tables, whose rows are its violations. Output goes to ``out_dir`` as for
+    :func:`run_suite`. Returns (rule, status, violations, error), one row per file; a folder without rules gives none.
+    """
+    rules = rule_files(spark, folder)
+    if rules:
+        run_suite(spark, data_dir, out_dir, rules=rules, rule_dir=folder, strict=False)
+        return read_outcomes(spark, out_dir, list(rules))
+    return spark.createDataFrame([], "rule string, status string, violations bigint, error string")
+
+
 def forecast_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole suite into a fresh folder below the checkpoint root; (rule, violations)."""
     return run_suite(spark, data_dir, new_work_dir(spark, "suite"))
