@@ -16,6 +16,12 @@ def find_orphans(df: DataFrame, parents: DataFrame, on: Sequence[tuple[str, str]
     return df.join(parents, cond, "left_anti")
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A digest of all columns, equal for rows that are exact repeats, so that whole rows need not be shuffled."""
+    return F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                           {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
+
+
 def reference_status(referring: DataFrame, key: str, targets: DataFrame, target_key: str,
                      deleted: str = "deleted") -> DataFrame:
     """Attach ``status`` to each referring row: 'missing', 'deleted' or NULL when a live target exists.

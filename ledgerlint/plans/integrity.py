@@ -8,7 +8,9 @@ global opportunity, the system user) cost one row per task rather than one per r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_grand_total, live, not_blank, sorted_join, trimmed
@@ -39,36 +41,46 @@ REFERENCES = [
 ]
 
 
-def _referring_values(t: Tables, table: str, column) -> DataFrame:
-    df = t[table].where(live())
-    if isinstance(column, tuple):
-        array, field = column
-        df = df.select(F.explode(array).alias("_e")).where(F.col("_e.deleted") == 0)
-        value = F.col("_e")[field]
-    else:
-        value = F.col(column)
-    return df.select(value.alias("value")).where(not_blank("value"))
+def row_references(table: str) -> Column:
+    """All references of a row of ``table`` as (reference, target, value), NULL and blank ones included."""
+    found = []
+    for name, referring, column, target, _ in REFERENCES:
+        if referring == table:
+            reference = lambda value, name=name, target=target: F.struct(
+                F.lit(name).alias("reference"), F.lit(target).alias("target"), F.rtrim(value).alias("value"))
+            if isinstance(column, tuple):
+                entries = F.filter(F.col(column[0]), lambda e: e["deleted"] == 0)
+                found.append(F.coalesce(F.transform(entries, lambda e: reference(e[column[1]])), F.array()))
+            else:
+                found.append(F.array(reference(F.col(column))))
+    return F.concat(*found) if found else F.array().cast("array<struct<reference: string, target: string, value: string>>")
 
 
 def referential_integrity_summary_check(t: Tables) -> DataFrame:
     """Per reference between forecast tables: live referring rows, and how many point at
-    a missing target or at one that is only soft-deleted."""
+    a missing target or at one that is only soft-deleted.
+
+    Each table is read once: its rows give both the ids that they refer to and the id that they have. Equal ones are
+    counted before the shuffle, and every id then meets all that refers to it.
+    """
+    tables = dict.fromkeys(name for _, referring, _, target, _ in REFERENCES for name in (referring, target))
     parts = []
-    for name, table, column, target, target_col in REFERENCES:
-        values = (_referring_values(t, table, column).groupBy("value")
-                  .agg(F.count(F.lit(1)).alias("n")))
-        status = reference_status(values, "value", t[target], target_col)
-        parts.append(status.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("referring"),
-            F.coalesce(F.sum(F.when(F.col("status") == "missing", F.col("n"))), F.lit(0)).alias("missing"),
-            F.coalesce(F.sum(F.when(F.col("status") == "deleted", F.col("n"))), F.lit(0))
-            .alias("deleted_only"))
-            .select(F.lit(name).alias("reference"), "referring", "missing", "deleted_only"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("reference", *[F.col(c).cast("bigint").alias(c)
-                                     for c in ("referring", "missing", "deleted_only")])
+    for name in tables:
+        own = (F.struct(F.lit(None).cast("string").alias("reference"), F.lit(name).alias("target"), F.rtrim("id").alias("value"))
+               if "id" in t[name].columns else None)
+        entries = F.when(live(), row_references(name)).otherwise(F.array())
+        parts.append(t[name].select(live().alias("live"), F.inline(F.concat(entries, F.array(own)) if own is not None else entries)))
+    cells = reduce(DataFrame.union, parts).where(not_blank("value"))
+    referring = F.col("reference").isNotNull()
+    ids = (cells.groupBy("target", "value", "reference").agg(F.count(F.lit(1)).alias("n"), F.max("live").alias("live"))
+           .groupBy("target", "value").agg(F.collect_list(F.when(referring, F.struct("reference", "n"))).alias("by"),
+                                           F.max(F.when(~referring, F.coalesce("live", F.lit(False)))).alias("live")))
+    counts = (ids.select("live", F.inline("by")).groupBy("reference").agg(
+        F.sum("n").alias("referring"), F.sum(F.when(F.col("live").isNull(), F.col("n"))).alias("missing"),
+        F.sum(F.when(~F.col("live"), F.col("n"))).alias("deleted_only")))
+    names = counts.sparkSession.createDataFrame([(ref[0],) for ref in REFERENCES], "reference string")
+    return names.join(counts, "reference", "left").select(
+        "reference", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("referring", "missing", "deleted_only")])
 
 
 def referential_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from ..operators.keys import row_digest
 from ..sources.parquet import raw_tables_of, tables_of
 from ..sources.schemas import SCHEMAS, TABLES
 
@@ -59,11 +60,14 @@ def column_profile_check(raw: dict[str, DataFrame]) -> DataFrame:
         F.countDistinct("value").alias("distinct_values"),
         F.max(F.when(is_str, F.length("value"))).alias("max_length"))
     string, nested = F.col("kind") == "string", F.col("kind") == "nested"
-    return g.select(
-        "table_name", "column_name", "rows", "nulls",
+    # Columns of empty tables have no cells, so all columns are named here.
+    names = g.sparkSession.createDataFrame([(name, field.name, _kind(field.dataType)) for name, df in raw.items() for field in df.schema.fields],
+                                           "table_name string, column_name string, kind string")
+    return names.join(g, names.columns, "left").select(
+        "table_name", "column_name", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("nulls", F.lit(0)).alias("nulls"),
         F.when(string, F.coalesce(F.col("blanks"), F.lit(0))).alias("blanks"),
         F.when(string, F.coalesce(F.col("padded"), F.lit(0))).alias("padded"),
-        F.when(~nested, F.col("distinct_values")).alias("distinct_values"),
+        F.when(~nested, F.coalesce("distinct_values", F.lit(0))).alias("distinct_values"),
         F.when(string, F.col("max_length")).cast("int").alias("max_length"))
 
 
@@ -80,15 +84,14 @@ def duplicate_rows_check(raw: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct whole rows, repeated rows, first-column values on several
     rows and first-column values carried by different whole rows.
 
-    One chain per table: whole rows are grouped (map-side combined, nested fields
-    included), those groups are grouped again by the first column (NULL forming a
+    One chain per table: rows are grouped by a digest (map-side combined, so whole rows are not shuffled), those groups are grouped again by the first column (NULL forming a
     group that no id figure counts), and one global aggregate reads the figures off.
     """
     frames = []
     for name, df in raw.items():
         first = F.col(f"`{df.columns[0]}`")
-        rows = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-        per_id = rows.groupBy(first.alias("_id")).agg(
+        rows = df.groupBy(first.alias("_id"), row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
+        per_id = rows.groupBy("_id").agg(
             F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
         is_id = F.col("_id").isNotNull()
         frames.append(per_id.agg(
@@ -114,7 +117,7 @@ def load_forecast_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     ids, register it as a view under its own name, and report rows, live rows and
     repeated rows (whole rows compared after trimming).
 
-    Each table is read once: whole rows are grouped with their copy counts (combined
+    Each table is read once: rows are grouped by a digest with their copy counts (combined
     map-side), and one global aggregate over the groups gives all three figures.
     """
     t = tables_of(spark, data_dir, verify=True)
@@ -122,7 +125,8 @@ def load_forecast_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for name in TABLES:
         df = t[name]
-        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+        deleted = F.col("deleted") if "deleted" in df.columns else F.lit(None).cast("int")
+        groups = df.groupBy(row_digest(df).alias("_row"), deleted.alias("deleted")).agg(F.count(F.lit(1)).alias("_c"))
         live = (F.sum(F.when(F.col("deleted") == 0, F.col("_c")).otherwise(0)) if "deleted" in df.columns
                 else F.lit(None))
         frames.append(groups.agg(

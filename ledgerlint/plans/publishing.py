@@ -9,42 +9,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import live, not_blank
+from ..operators.keys import row_digest
 from ..session import checkpointed, new_work_dir
 from ..sources.jdbc import publish
 from ..sources.parquet import raw_tables_of
 from .common import Tables
-from .integrity import REFERENCES
+from .integrity import row_references
 
 REFERRING_TABLES = ["financials", "forecast_totals", "fdim_date", "node_domain", "forecast_nodes", "roadmaps", "fdim_roadmap",
                     "forecast_roadmap", "revenue_line_items", "opportunities", "targets"]
 _KEY = ["table_name", "row"]
 
 
-def row_digest(df: DataFrame) -> Column:
-    """A digest of all columns, equal for rows that are exact repeats."""
-    return F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
-                           {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
-
-
-def _references(table: str) -> Column:
-    """All references of a row of ``table`` as (reference, target, value), NULL and blank ones included."""
-    found = []
-    for name, referring, column, target, _ in REFERENCES:
-        if referring == table:
-            reference = lambda value, name=name, target=target: F.struct(
-                F.lit(name).alias("reference"), F.lit(target).alias("target"), F.rtrim(value).alias("value"))
-            if isinstance(column, tuple):
-                entries = F.filter(F.col(column[0]), lambda e: e["deleted"] == 0)
-                found.append(F.coalesce(F.transform(entries, lambda e: reference(e[column[1]])), F.array()))
-            else:
-                found.append(F.array(reference(F.col(column))))
-    return F.concat(*found) if found else F.array().cast("array<struct<reference: string, target: string, value: string>>")
-
-
 def _rows(t: Tables) -> DataFrame:
     """(table_name, row, id, references) of every live row, exact repeats once."""
     parts = []
@@ -52,7 +32,7 @@ def _rows(t: Tables) -> DataFrame:
         df = t[name]
         row_id = F.rtrim("id") if "id" in df.columns else F.lit(None).cast("string")
         parts.append(df.where(live()).select(F.lit(name).alias("table_name"), row_digest(df).alias("row"), row_id.alias("id"),
-                                             _references(name).alias("references")))
+                                             row_references(name).alias("references")))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.union(part)
