@@ -28,9 +28,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut lines that many sources share, and bring ``n_chars`` up to date."""
-    return line_dedup.remove_boilerplate(docs).selectExpr(
-        *[f"CASE WHEN lines_removed > 0 THEN length(text) ELSE {c} END AS {c}" if c == "n_chars" else f"`{c}`"
-          for c in docs.columns])
+    return line_dedup.remove_boilerplate(docs, length="n_chars", counted=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .stored import stored
+from .stored import set_aside, stored
 
 MIN_SITES = 10
 #: Sketches of 2**8 registers have a relative standard error of 6.5 %; the band of exact counts is over three of them.
@@ -42,25 +42,34 @@ def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN
     return spread.where(F.col("sites") > min_sites * (1 + BAND)).select("line").union(exact.select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
+                       length: str | None = None, counted: bool = True) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and their number as ``lines_removed``.
 
     Every row stays. NULL and empty texts are unchanged, as are texts in which every line that
-    is not blank is boilerplate. Equal texts are cut alike.
+    is not blank is boilerplate. Equal texts are cut alike. A column named by ``length`` holds the
+    texts' lengths and is brought up to date where lines were cut. Other columns keep their
+    values whatever their names; only ``lines_removed`` is replaced, unless ``counted`` is false.
     """
     lines = widespread_lines(docs, site, min_sites)
     text_key = F.xxhash64("text")
-    found = (docs.select(text_key.alias("text_key"), F.explode(F.transform(_lines(F.col("text")), _key)).alias("line"))
-             .distinct().join(lines, "line").groupBy("text_key").agg(F.collect_set("line").alias("cut")))
-    parts = _lines(F.col("text"))
+    # Written first, so that both sides of the join below are plain shuffles and the copies of a
+    # very common text can be split among tasks.
+    found = stored(docs.select(text_key.alias("text_key"), F.explode(F.transform(_lines(F.col("text")), _key)).alias("line"))
+                   .distinct().join(lines, "line").groupBy("text_key").agg(F.collect_set("line").alias("cut")), "line-cuts")
+    rows, of = set_aside(docs)
+    parts = _lines(of["text"])
     kept = F.filter(parts, lambda x: ~F.array_contains("cut", _key(x)))
-    # What was found grows with the documents, so it is shuffled at every size and never broadcast.
     cut = F.col("cut").isNotNull() & F.exists("kept", lambda x: F.trim(x) != "")
-    return (docs.withColumn("text_key", text_key).join(found.hint("merge"), "text_key", "left")
+    shorter = F.array_join("kept", "\n")
+    changed = {"text": F.when(cut, shorter).otherwise(of["text"])}
+    if length in of:
+        changed[length] = F.when(cut, F.length(shorter)).otherwise(of[length])
+    count = {"lines_removed": F.when(cut, F.size(parts) - F.size("kept")).otherwise(0).cast("int")} if counted else {}
+    # What was found grows with the documents, so it is shuffled at every size and never broadcast.
+    return (rows.withColumn("text_key", F.xxhash64(of["text"])).join(found.hint("merge"), "text_key", "left")
             .withColumn("kept", F.when(F.col("cut").isNotNull(), kept))
-            .select(*[F.when(cut, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("text") if c == "text"
-                      else F.col(c) for c in docs.columns],
-                    F.when(cut, F.size(parts) - F.size("kept")).otherwise(0).cast("int").alias("lines_removed")))
+            .select(*[value.alias(name) for name, value in (of | changed | count).items()]))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,17 +15,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .stored import stored
+from .stored import set_aside, stored
 
 RANGES = 1024
 MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    """``docs`` with size (words) and place, a number from 0 to 1 that depends on the row alone."""
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
-    return docs.withColumns({"size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"), "place": place})
+def _sized(docs: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """``docs`` set aside, with source, size (words) and place, a number from 0 to 1 that depends on the row alone."""
+    rows, of = set_aside(docs)
+    place = F.shiftrightunsigned(F.xxhash64(of["doc_id"], of["text"]), 11) / float(1 << 53)
+    return rows.withColumns({
+        "source": of["source"], "place": place,
+        "size": F.coalesce(F.regexp_count(of["text"], F.lit(WORD)), F.lit(0)).cast("long")}), of
 
 
 def _targets(sources: DataFrame, max_repeats: int) -> DataFrame:
@@ -62,16 +65,9 @@ def _progress(segments: Column, demand: Column) -> Column:
         F.least(piece["at"] + 2 * rest / (piece["low"] + root), F.lit(1.0)))
 
 
-def plan_mix(docs: DataFrame, schedule: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``docs`` with size, source_size, target, taken and positions, one row per input row.
-
-    ``schedule`` holds one row per source (NULL is a source too) with ``knots``, an array of (at, weight) from
-    0 to 1 in order. ``taken`` is the words the mix takes of a document, repeats
-    counted, and ``positions`` the training progress (0 to 1) of each repeat. Documents without words, and all of
-    sources without weight, have no target to fill: their ``taken`` is 0. Wholly
-    repeated rows are taken alike. Running again gives the same mix.
-    """
-    sized = _sized(docs)
+def _planned(docs: DataFrame, schedule: DataFrame, max_repeats: int) -> tuple[DataFrame, dict[str, Column]]:
+    """``docs`` set aside, with the columns that :func:`plan_mix` adds."""
+    sized, rows_of = _sized(docs)
     slim = stored(sized.select("source", "size", "place"), "mix-sizes")
     bucket = F.least(F.floor(F.col("place") * RANGES), F.lit(RANGES - 1)).cast("int")
     ranges = slim.groupBy("source", bucket.alias("range")).agg(F.sum("size").alias("words"))
@@ -118,9 +114,24 @@ def plan_mix(docs: DataFrame, schedule: DataFrame, max_repeats: int = MAX_REPEAT
     positions = F.when(copies > 0, F.transform(F.sequence(F.lit(0), F.greatest(copies - 1, F.lit(0))),
                                                lambda i: _progress(F.col("segments"), demand(i)))
                        ).otherwise(F.array().cast("array<double>"))
-    return mixed.select(*docs.columns, "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
+    return mixed.select(*rows_of.values(), "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
                         F.coalesce("target", F.lit(0.0)).alias("target"),
-                        (copies * F.col("size")).cast("long").alias("taken"), positions.alias("positions"))
+                        (copies * F.col("size")).cast("long").alias("taken"), positions.alias("positions")), rows_of
+
+
+def plan_mix(docs: DataFrame, schedule: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``docs`` with size, source_size, target, taken and positions, one row per input row.
+
+    ``schedule`` holds one row per source (NULL is a source too) with ``knots``, an array of (at, weight) from
+    0 to 1 in order. ``taken`` is the words the mix takes of a document, repeats
+    counted, and ``positions`` the training progress (0 to 1) of each repeat. Documents without words, and all of
+    sources without weight, have no target to fill: their ``taken`` is 0. Wholly
+    repeated rows are taken alike. Running again gives the same mix. Columns of ``docs`` that bear
+    the name of an added one are replaced; all others keep their values.
+    """
+    planned, of = _planned(docs, schedule, max_repeats)
+    added = {name: F.col(name) for name in planned.columns[len(of):]}
+    return planned.select(*[value.alias(name) for name, value in (of | added).items()])
 
 
 def ramped_schedule(docs: DataFrame) -> DataFrame:
@@ -137,8 +148,9 @@ def ramped_schedule(docs: DataFrame) -> DataFrame:
 def in_training_order(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     """The documents that the mix takes, each as often as it is taken, sorted by training
     position: the first file is read first."""
-    planned = plan_mix(docs, schedule).select(*docs.columns, F.explode("positions").alias("_position"))
-    return planned.orderBy("_position", "doc_id").drop("_position")
+    planned, of = _planned(docs, schedule, MAX_REPEATS)
+    return (planned.select(*of.values(), F.explode("positions").alias("position")).orderBy("position", of["doc_id"])
+            .select(*[value.alias(name) for name, value in of.items()]))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Intermediate tables written once and read from several branches."""
+"""Intermediate tables written once and read from several branches, and callers' columns kept out of the way."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 
@@ -44,3 +45,10 @@ def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+def set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """``docs`` with its columns under names that no operator uses, and the column that now
+    holds each of the old names. So a caller's columns may have any name."""
+    names = [f"column {i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names), dict(zip(docs.columns, map(F.col, names)))
