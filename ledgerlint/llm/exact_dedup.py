@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .stored import stored
+
 #: Bytes of text that one trie holds before it hands on subtrees.
 TRIE_BYTES = 48 << 20
 _NODE_BYTES = 400
@@ -125,6 +127,8 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
                                     F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("missing"),
                                              "doc_id").alias("owner"))
               .groupBy("text_sha256").agg(F.min("owner").alias("owner"), F.sum("copies").alias("group_size")))
+    # Written first, so that the join gets plain shuffles on both sides and can split the rows of a very common text.
+    owners = stored(owners, "text-owners")
     rows = docs.select("doc_id", F.sha2(content, 256).alias("text_sha256"))
     return (rows.join(owners, "text_sha256")
             .select("doc_id", F.col("owner.doc_id").alias("keep_id"), "group_size",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.fs import exists
+from .stored import set_aside, stored
 
 _LETTERS = re.IGNORECASE | re.ASCII
 #: Rules in the order in which findings at one place are listed: the pattern, the group that
@@ -72,23 +73,25 @@ def scan_versions(docs: DataFrame, ledger: str) -> DataFrame:
 
     ``ledger`` names a folder that all executors share; it is made on first use. Scanning the
     same texts again reads none of them. A run that stops before its results are committed
-    leaves the ledger as it was.
+    leaves the ledger as it was. A column of ``docs`` named ``findings`` is replaced; others keep
+    their values whatever their names.
     """
     spark, version = docs.sparkSession, rules_version()
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.withColumns({"text": text, "blob": F.unhex(F.sha2(text, 256))})
-    unseen = rows.select("blob").distinct()
+    plain, of = set_aside(docs)
+    text = F.coalesce(of.pop("text"), F.lit(""))
+    rows = plain.withColumns({"text": text, "blob": F.unhex(F.sha2(text, 256))})
+    texts = rows
     if exists(spark, f"{ledger}/_SUCCESS"):
         past = spark.read.parquet(ledger).where(F.col("version") == version)
-        unseen = unseen.join(past, "blob", "left_anti")
-    # Of rows with equal texts one is read; their blobs meet before any text is moved.
-    texts = (rows.join(unseen, "blob", "left_semi") if exists(spark, f"{ledger}/_SUCCESS") else rows)
-    blobs = texts.select("blob", "text").dropDuplicates(["blob"])
-    _scanned(blobs, version).write.mode("append").parquet(ledger)
+        # Of rows with equal texts one is read; their blobs meet before any text is moved.
+        texts = rows.join(rows.select("blob").distinct().join(past, "blob", "left_anti"), "blob", "left_semi")
+    _scanned(texts.select("blob", "text").dropDuplicates(["blob"]), version).write.mode("append").parquet(ledger)
     found = spark.read.parquet(ledger).where((F.col("version") == version) & (F.size("findings") > 0))
-    found = found.dropDuplicates(["blob"]).select("blob", "findings")
-    return (rows.drop("text").join(found, "blob", "left")
-            .withColumn("findings", F.coalesce("findings", F.array().cast(found.schema["findings"].dataType))).drop("blob"))
+    # Written first, so that the join gets plain shuffles on both sides and can split the rows of a very common text.
+    found = stored(found.dropDuplicates(["blob"]).select("blob", "findings"), "secret-findings")
+    findings = F.coalesce("findings", F.array().cast(found.schema["findings"].dataType))
+    return rows.join(found, "blob", "left").select(
+        *[value.alias(name) for name, value in (of | {"findings": findings}).items()])
 
 
 def secret_spans(found: DataFrame) -> DataFrame:
