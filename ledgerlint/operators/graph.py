@@ -53,6 +53,24 @@ def ancestor_closure(edges: DataFrame, parent: str = "parent", child: str = "chi
         distance += 1
 
 
+def cyclic_part(edges: DataFrame, parent: str = "parent", child: str = "child") -> DataFrame:
+    """The ``edges`` that lie on cycles or on paths between cycles, as (parent, child).
+
+    Edges from nodes without parents and to nodes without children lie on no cycle. They are
+    removed until none is left, so of a hierarchy without cycles nothing remains.
+    """
+    left = _materialize(edges.select(F.col(parent).alias("parent"), F.col(child).alias("child")).distinct())
+    size = left.count()
+    while size:
+        children, parents = left.select(F.col("child").alias("parent")), left.select(F.col("parent").alias("child"))
+        left = _materialize(left.join(children, "parent", "left_semi").join(parents, "child", "left_semi")
+                            .select("parent", "child"))
+        before, size = size, left.count()
+        if size == before:
+            break
+    return left
+
+
 def descendant_leaves(edges: DataFrame, parent: str = "parent", child: str = "child") -> DataFrame:
     """(node, leaf) for every leaf (a node that is no edge's parent) below node."""
     closure = ancestor_closure(edges, parent, child)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import diff_text, empty_or_null, live, not_blank, sorted_join
-from ..operators.pairs import differing_pairs
+from ..operators.pairs import differing_pair_count, differing_pairs
 from ..session import checkpointed
 from ..sources.parquet import tables_of
 from .common import Tables
@@ -79,6 +79,15 @@ def dealsize_seller_check(t: Tables) -> DataFrame:
         F.col("b_seller_amount_usd").alias("seller2_seller_amount"))
 
 
+def dealsize_seller_count(t: Tables) -> int:
+    """The number of rows of :func:`dealsize_seller_check`, without forming pairs."""
+    s = checkpointed(seller_rows(t).select("opportunity_id", "revenue_type", "group_id", "rli_id", "dealsize", "lio_indc"))
+    owners, others = s.where(F.col("lio_indc") == 1), s.where(F.col("lio_indc") == 0)
+    keys = ["opportunity_id", "revenue_type", "group_id"]
+    return (differing_pair_count(owners, owners, keys, "dealsize")
+            + differing_pair_count(owners, others, keys + ["rli_id"], "dealsize"))
+
+
 def dealsize_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealsize_seller_check(tables_of(spark, data_dir))
 
@@ -100,6 +109,13 @@ def dealsize_manager_check(t: Tables) -> DataFrame:
         F.col("m_lio_indc").alias("manager_indc"), F.col("m_manager_amount_usd").alias("manager_amount_usd"))
 
 
+def dealsize_manager_count(t: Tables) -> int:
+    """The number of rows of :func:`dealsize_manager_check`, without forming pairs."""
+    b = base_rows(t).select("rli_id", "revenue_type", "dealsize", "lio_indc", "manager_roadmap_id")
+    owners = b.where(empty_or_null("manager_roadmap_id") & (F.col("lio_indc") == 1))
+    return differing_pair_count(b.where(not_blank("manager_roadmap_id")), owners, ["rli_id", "revenue_type"], "dealsize")
+
+
 def dealsize_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealsize_manager_check(tables_of(spark, data_dir))
 

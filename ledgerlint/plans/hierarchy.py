@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import sorted_join
-from ..operators.graph import ancestor_closure, levels_from_roots
+from ..operators.graph import ancestor_closure, cyclic_part, levels_from_roots
 from ..sources.parquet import tables_of
 from .common import Tables, live_edges
 
@@ -23,8 +23,9 @@ def hierarchy_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_cycles_check(t: Tables) -> DataFrame:
-    """Nodes that are their own ancestor, with the length of the smallest cycle through each."""
-    closure = ancestor_closure(live_edges(t))
+    """Nodes that are their own ancestor, with the length of the smallest cycle through each.
+    Ancestors are searched only among edges that can lie on a cycle."""
+    closure = ancestor_closure(cyclic_part(live_edges(t)))
     return (closure.where(F.col("node") == F.col("ancestor"))
             .select(F.col("node").alias("node_id"), F.col("distance").cast("int").alias("cycle_length")))
 

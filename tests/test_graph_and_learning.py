@@ -5,8 +5,8 @@ from collections import deque
 
 from pyspark.sql import functions as F
 
-from ledgerlint.operators.graph import ancestor_closure, levels_from_roots
-from ledgerlint.operators.pairs import differing_pairs
+from ledgerlint.operators.graph import ancestor_closure, cyclic_part, levels_from_roots
+from ledgerlint.operators.pairs import differing_pair_count, differing_pairs
 from ledgerlint.plans import learning
 
 
@@ -53,6 +53,17 @@ def test_differing_pairs_matches_filtered_self_join(spark):
     want = sorted((a[2], b[2]) for a in rows for b in rows
                   if a[0] == b[0] and a[1] is not None and b[1] is not None and a[1] != b[1])
     assert got == want
+    some = df.where("i % 3 = 0").union(spark.createDataFrame([(None, "S", 0), ("new", "M", 1)], df.schema))
+    assert differing_pair_count(some, df.union(some), ["k"], "size") == differing_pairs(some, df.union(some), ["k"], "size").count() > 0
+    assert differing_pair_count(df.limit(0), df, ["k"], "size") == 0
+
+
+def test_edges_off_every_cycle_are_stripped(spark):
+    cycles = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4), (9, 9)]
+    trees = [(0, 1), (5, 6), (6, 7), (20, 21), (21, 22), (20, 22), (22, 23)]
+    frame = lambda edges: spark.createDataFrame(edges, "parent int, child int")
+    assert sorted(map(tuple, cyclic_part(frame(cycles + trees + trees)).collect())) == cycles
+    assert cyclic_part(frame(trees)).isEmpty() and cyclic_part(frame([])).isEmpty()
 
 
 def test_size_thresholds_hold_out_accuracy(spark):

@@ -16,6 +16,7 @@ from ledgerlint.sources.jsonl import json_lines
 from ledgerlint.sources.parquet import SchemaMismatch, load_table, read_raw, tables_of
 from ledgerlint.sources.schemas import TABLES
 from ledgerlint.streaming.channel import channel_check_stream
+from ledgerlint.streaming.suite_stream import STREAMED, suite_incremental_stream
 from ledgerlint.streaming.upsert import upsert_stream
 
 
@@ -91,6 +92,18 @@ def test_channel_stream_restart_equals_batch(spark, sf0001):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_suite_counts_follow_several_batches_and_a_stop(spark, sf001):
+    data, work = _copy_snapshot(spark, sf001, skip=STREAMED), tempfile.mkdtemp(prefix="stream-")
+    for turn in (0, 1):
+        for name in STREAMED:  # each delivery holds rows of the same deals and nodes
+            rows = read_raw(spark, sf001, name).where(F.pmod(F.xxhash64("id"), F.lit(2)) == turn)
+            rows.repartition(2 - turn).write.mode("append").parquet(f"{data}/{name}.parquet")
+        streamed = suite_incremental_stream(spark, data, work, max_files_per_trigger=1)
+    got = {r.rule: r.violations for r in streamed.collect()}
+    assert got == {r.rule: r.violations for r in suite.forecast_suite_run(spark, sf001).collect()}
+    assert len(os.listdir(f"{work}/changes/dealsize_seller")) == 3
+
+
 def test_upsert_restart_gives_the_same_table(spark, sf0001):
     data = _copy_snapshot(spark, sf0001, skip=("targets",))
     rows = read_raw(spark, sf0001, "targets")
