@@ -7,6 +7,9 @@ similarity. Candidates come from inverted lists: every run of consecutive retain
 lists the texts that have it. Texts that share a list are compared first by the sample of
 their union, then, if that leaves the link possible, on their full shingle sets.
 
+Most copies share their first few runs already. They are grouped by these, so that the full lists are
+only made of runs whose texts are not in one group yet.
+
 In a long list, not every pair is compared: each text is compared with a few leaders
 drawn from the list, unless it is already in a leader's group, and this is repeated with
 new leaders until a pass finds no link. If few texts are then left outside a list's main group,
@@ -31,18 +34,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .stored import short_lived, small_batches, stored
+from .stored import brief_shuffles, short_lived, small_batches, stored
 from .words import mix, shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 SKETCH_VALUES = 64
+#: Runs of each text by which most copies are grouped before all runs are compared.
+FIRST_RUNS = 4
 #: Texts that share a run are all compared with each other up to this many.
 LIST_PAIRS = 12
 #: Leaders drawn from each longer list in every pass.
 LEADERS = 4
 #: Up to this many texts outside a list's main group are compared with the whole list at the end.
 OUTSIDERS = 64
+#: Two similar texts whose sketches are full share fewer runs than this with a probability near 1e-6.
+LEAST_RUNS = 3
 #: A union sample with a share this many standard deviations below the limit rules a link out.
 DEVIATIONS = 4.5
 #: Rows that a Python worker holds at a time, and how many of them where each has two whole texts.
@@ -82,32 +89,39 @@ def _fits(x, y):
     return 100 * F.least(x, y) >= SIMILARITY_PERCENT * F.greatest(x, y)
 
 
-def _shared_runs(sets: DataFrame) -> DataFrame:
-    """(run, n, id, n_shingles) for every run that n > 1 sets have."""
+def _entries(sets: DataFrame, first: int | None = None) -> DataFrame:
+    """(run, id, n_shingles, component) for every run, or only the ``first`` ones, of each set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            runs = [_runs(s.view(np.uint64), n) for s, n in zip(batch["sketch"], batch["n_shingles"])]
-            times = [len(r) for r in runs]
-            yield pd.DataFrame({"id": batch["id"].repeat(times), "n_shingles": batch["n_shingles"].repeat(times),
-                                "run": np.concatenate(runs).view(np.int64)})
+            runs = [_runs(s.view(np.uint64), n)[:first] for s, n in zip(batch["sketch"], batch["n_shingles"])]
+            yield (batch.drop(columns="sketch").loc[batch.index.repeat([len(r) for r in runs])]
+                   .assign(run=np.concatenate(runs).view(np.int64)))
+
+    return (sets.select("id", "n_shingles", "component", "sketch")
+            .mapInPandas(run, "id long, n_shingles long, component long, run long"))
 
-    entries = sets.select("id", "n_shingles", "sketch").mapInPandas(run, "id long, n_shingles long, run long")
-    return entries.join(entries.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "run")
+
+def _shared_runs(sets: DataFrame) -> DataFrame:
+    """(run, n, id, n_shingles, component) for every run whose n sets are not all in one component."""
+    entries = _entries(sets)
+    mixed = (entries.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"),
+                                        F.max("component").alias("most")).where("least < most"))
+    return entries.join(mixed.select("run", "n"), "run")
 
 
 def _short_list_pairs(shared: DataFrame) -> DataFrame:
-    """All pairs (a, b) of each short list."""
+    """All pairs (a, b) of each short list that are not in one component."""
     short = shared.where(F.col("n") <= LIST_PAIRS)
     x, y = short.alias("x"), short.alias("y")
     return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.id") < F.col("y.id"))
+                   & (F.col("x.component") != F.col("y.component"))
                    & _fits(F.col("x.n_shingles"), F.col("y.n_shingles")))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
 
 
-def _grouped(long: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of long lists with the component they are in so far."""
-    return (long.join(groups, "id", "left")
-            .select("run", "n", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with the component that each is in by now."""
+    return members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def _divided(members: DataFrame) -> DataFrame:
@@ -152,13 +166,13 @@ def _rarest_shingles(members: DataFrame, docs: DataFrame, keep: Keep) -> DataFra
             .select("run", "id", "n_shingles", "component", "most"))
 
 
-def _leader_pairs(members: DataFrame, seed: int) -> DataFrame:
+def _leader_pairs(members: DataFrame, seed: int, count: int = LEADERS) -> DataFrame:
     """Each member of a long list with the list's leaders that are not yet in its group. Leaders
     are drawn by their id alone, so the lists of one group share most of them."""
     member = F.struct("id", "n_shingles", "component")
     leaders = members.groupBy("run").agg(F.array(*[
         F.min(F.struct(F.xxhash64("id", F.lit(seed + i)).alias("rank"), member.alias("of")))["of"]
-        for i in range(LEADERS)]).alias("leaders"))
+        for i in range(count)]).alias("leaders"), F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
     leader = F.col("leader")
     return (members.join(leaders, "run").withColumn("leader", F.explode(F.array_distinct("leaders")))
             .where((F.col("component") != leader["component"]) & _fits(F.col("n_shingles"), leader["n_shingles"]))
@@ -243,11 +257,13 @@ def _linked_groups(made: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
     links = made.join(same.where("copies > 1"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     sets = keep(made.join(same, (made["digest"] == same["digest"]) & (made["doc_id"] == same["id"]))
                 .select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "sets")
-    shared = keep(_shared_runs(sets), "runs")
+    alone = _entries(sets.withColumn("component", F.col("id")), FIRST_RUNS)
+    first = keep(_possible(_leader_pairs(alone, 0, 1).distinct(), sets), "first-pairs")
+    groups = connected_components(links.union(_verified(_one_each(first), docs)))
+    shared = keep(_shared_runs(_grouped(sets, groups)), "runs")
     long = shared.where(F.col("n") > LIST_PAIRS)
-    alone = long.withColumn("component", F.col("id"))
-    possible = keep(_possible(_short_list_pairs(shared).union(_leader_pairs(alone, 0)).distinct(), sets), "possible")
-    groups = connected_components(links.union(_verified(_one_each(possible), docs)))
+    possible = keep(_possible(_short_list_pairs(shared).union(_leader_pairs(long, 0)).distinct(), sets), "possible")
+    groups = _merged(groups, _verified(_one_each(possible), docs))
     rest = _apart(possible, groups)
     seed = LEADERS
     while True:
@@ -261,6 +277,9 @@ def _linked_groups(made: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
     members = keep(_grouped(long, groups).withColumn("most", F.col("n_shingles")), "members")
     lists = keep(_divided(members), "lists")
     crowded = members.join(lists.where(F.col("outside") > OUTSIDERS), "run")
+    # A text that shares so few crowded runs has met its partners in another list.
+    often = crowded.groupBy("id").agg(F.count(F.lit(1)).alias("runs"), F.max("n_shingles").alias("size"))
+    crowded = crowded.join(often.where((F.col("runs") >= LEAST_RUNS) | (F.col("size") < SKETCH_VALUES)).select("id"), "id")
     with small_batches(spark, TEXTS_HELD):
         rare = keep(_rarest_shingles(crowded, docs, keep), "rarest-shingles")
     outside = (_outsider_pairs(members, lists.where(F.col("outside") <= OUTSIDERS))
@@ -278,7 +297,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     one component. A row without a doc_id links with nothing, has no component and is kept.
     """
     spark = docs.sparkSession
-    with short_lived(spark, "near-duplicates") as keep, small_batches(spark, ROWS_HELD):
+    with short_lived(spark, "near-duplicates") as keep, small_batches(spark, ROWS_HELD), brief_shuffles(spark):
         made = stored(sketches(docs), "sketches")
         groups = _linked_groups(made, docs, keep)
     component = F.coalesce("component", "doc_id")

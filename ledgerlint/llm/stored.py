@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +35,25 @@ def short_lived(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFra
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Jobs that run inside the block hand Python workers at most so many rows at a time, so
-    that batches of long texts fit in memory."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(rows))
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def small_batches(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Jobs that run inside the block hand Python workers at most so many rows at a time, so
+    that batches of long texts fit in memory."""
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
+def brief_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside the block remove their shuffle files as soon as their result is written.
+    Otherwise the files of all steps of a long job stay on the executors' disks until its end."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
