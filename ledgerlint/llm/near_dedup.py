@@ -12,7 +12,7 @@ only made of runs whose texts are not in one group yet.
 
 In a long list, not every pair is compared: each text is compared with a few leaders
 drawn from the list, unless it is already in a leader's group, and this is repeated with
-new leaders until a pass finds no link. If few texts are then left outside a list's main group,
+new leaders until a pass finds few links. If few texts are then left outside a list's main group,
 they are compared with the whole list. So a group of thousands of near copies is joined
 with work in proportion to its size. A very common passage makes long lists too, with many
 texts outside any group. Their links are found by their rarest shingles: of two texts that share
@@ -265,14 +265,17 @@ def _linked_groups(made: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
     possible = keep(_possible(_short_list_pairs(shared).union(_leader_pairs(long, 0)).distinct(), sets), "possible")
     groups = _merged(groups, _verified(_one_each(possible), docs))
     rest = _apart(possible, groups)
-    seed = LEADERS
+    seed, before = LEADERS, 0
     while True:
         led = _leader_pairs(_grouped(long, groups), seed).distinct()
         found = _verified(rest.union(_possible(led, sets).select("a", "b")).distinct(), docs)
-        if found.isEmpty():
+        links_found = found.count()
+        if links_found:
+            groups = _merged(groups, found)
+        # The search of outsiders below finds all that is left, so leaders only run while they find much.
+        if 10 * links_found <= before or not links_found:
             break
-        groups = _merged(groups, found)
-        rest = rest.limit(0)
+        rest, before = rest.limit(0), links_found
         seed += LEADERS
     members = keep(_grouped(long, groups).withColumn("most", F.col("n_shingles")), "members")
     lists = keep(_divided(members), "lists")
