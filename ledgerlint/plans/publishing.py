@@ -1,15 +1,17 @@
 """Publishing a consistent snapshot: the largest set of live rows in which every reference resolves.
 
-Rows with a broken reference are taken out; rows that needed them are then broken too, and so on, round by
-round, until a round finds none. Rows that only refer to each other stay. The rounds work on a small table of ids and
-references; whole rows are read once at the end, to be written to the snapshot or to quarantine.
+Ids without a live row are lost; so are ids whose rows all refer to lost ones, and so on, round by round, until a round
+loses none. Rows that only refer to each other stay. The rounds keep only lost ids, which are few, and look for them in the
+tables' id columns. Whole rows go straight from the tables to the snapshot; only repeated and broken ones are grouped.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import live, not_blank
@@ -18,52 +20,69 @@ from ..session import checkpointed, new_work_dir
 from ..sources.jdbc import publish
 from ..sources.parquet import raw_tables_of
 from .common import Tables
-from .integrity import row_references
+from .integrity import REFERENCES, row_references
 
 REFERRING_TABLES = ["financials", "forecast_totals", "fdim_date", "node_domain", "forecast_nodes", "roadmaps", "fdim_roadmap",
                     "forecast_roadmap", "revenue_line_items", "opportunities", "targets"]
+#: The tables that each table refers to.
+_TARGETS = {name: {target for _, referring, _, target, _ in REFERENCES if referring == name} for name in REFERRING_TABLES}
+_REFERRED = sorted(set().union(*_TARGETS.values()))
 _KEY = ["table_name", "row"]
+#: Up to this many ids or digests are sent to every executor, so that the tables they are looked for in stay where they are.
+SENT_ROWS = 2_000_000
 
 
-def _rows(t: Tables) -> DataFrame:
-    """(table_name, row, id, references) of every live row, exact repeats once."""
-    parts = []
-    for name in REFERRING_TABLES:
-        df = t[name]
-        row_id = F.rtrim("id") if "id" in df.columns else F.lit(None).cast("string")
-        parts.append(df.where(live()).select(F.lit(name).alias("table_name"), row_digest(df).alias("row"), row_id.alias("id"),
-                                             row_references(name).alias("references")))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.union(part)
-    return rows.groupBy(*_KEY).agg(F.first("id").alias("id"), F.first("references").alias("references"))
+def _sent(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= SENT_ROWS else df
 
 
-def broken_rows(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """All live rows as (table_name, row, id), and those that cannot be published as (table_name, row, broken), with the
-    names of their references that find no target among the published rows. ``row`` is the row's digest."""
-    rows = checkpointed(_rows(t))
-    links = checkpointed(rows.select(*_KEY, "id", F.explode("references").alias("to")).select(*_KEY, "id", "to.*").where(not_blank("value")))
-    copies = checkpointed(rows.where("id is not null").groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("copies")))
-    wanted = links.select(F.col("target").alias("table_name"), F.col("value").alias("id")).distinct()
-    lost = wanted.join(copies, ["table_name", "id"], "left_anti")
-    broken = gone = None
+def _digest(df: DataFrame) -> Column:
+    return F.unhex(row_digest(df)).alias("row")
+
+
+def _links(t: Tables, name: str, *columns: Column) -> DataFrame:
+    """``columns`` with (reference, target, value) for every reference of a table's live rows."""
+    return t[name].where(live()).select(*columns, F.inline(row_references(name))).where(not_blank("value"))
+
+
+def lost_ids(t: Tables) -> DataFrame:
+    """(target, value) of every id that rows refer to but that no published row has, and of ids lost with them."""
+    held = [t[name].where(live()).select(F.lit(name).alias("target"), F.rtrim("id").alias("value"), F.lit(True).alias("held")) for name in _REFERRED]
+    wanted = [_links(t, name).select("target", "value", F.lit(False).alias("held")) for name in REFERRING_TABLES if _TARGETS[name]]
+    lost = (reduce(DataFrame.union, held + wanted).groupBy("target", "value").agg(F.max("held").alias("held"))
+            .where("not held").select("target", "value"))
+    both = [name for name in _REFERRED if _TARGETS[name]]
+    own = lambda name: (F.lit(name).alias("table_name"), F.rtrim("id").alias("id"))
+    gone = None
     while True:
-        # Every id is lost once, so each broken reference is found in one round.
         lost = checkpointed(lost)
-        if lost.isEmpty():
-            break
-        new = checkpointed(links.join(lost.select(F.col("table_name").alias("target"), F.col("id").alias("value")), ["target", "value"])
-                           .select(*_KEY, "id", "reference"))
-        broken = new if broken is None else broken.union(new)
-        # An id is lost with the last row that has it.
-        out = broken.where("id is not null").select(*_KEY, "id").distinct().groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("out"))
         gone = lost if gone is None else gone.union(lost)
-        lost = (out.join(copies, ["table_name", "id"]).where("out = copies").select("table_name", "id")
-                .join(gone, ["table_name", "id"], "left_anti"))
-    if broken is None:
-        broken = links.select(*_KEY, "id", "reference").limit(0)
-    return rows.select(*_KEY, "id"), checkpointed(broken.groupBy(*_KEY).agg(F.sort_array(F.collect_set("reference")).alias("broken")))
+        found = lost.count()
+        if not found:
+            return gone
+        hit = checkpointed(reduce(DataFrame.union, [_links(t, name, *own(name)) for name in both]).where("id is not null")
+                           .join(_sent(lost, found), ["target", "value"]).select("table_name", "id").distinct())
+        # An id is lost with the last row that has it, so all rows of the ids found are looked at.
+        rows = (reduce(DataFrame.union, [t[name].where(live()).select(*own(name), row_references(name).alias("references")) for name in both])
+                .join(_sent(hit, hit.count()), ["table_name", "id"]))
+        broken = (rows.select("*", F.inline("references")).join(gone.withColumn("gone", F.lit(True)), ["target", "value"], "left")
+                  .groupBy("table_name", "id", "references").agg(F.max(F.coalesce("gone", F.lit(False))).alias("broken")))
+        lost = (broken.groupBy("table_name", "id").agg(F.min("broken").alias("broken")).where("broken")
+                .select(F.col("table_name").alias("target"), F.col("id").alias("value")).join(gone, ["target", "value"], "left_anti"))
+
+
+def broken_rows(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Live rows that stand in a table more than once as (table_name, row, copies), and those that cannot be published as
+    (table_name, row, broken), with the names of their references that find no target among the published rows. ``row`` is
+    the row's digest."""
+    digests = [t[name].where(live()).select(F.lit(name).alias("table_name"), _digest(t[name])) for name in REFERRING_TABLES]
+    repeated = reduce(DataFrame.union, digests).groupBy(*_KEY).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    gone = lost_ids(t)
+    sizes = {r["target"]: r["count"] for r in gone.groupBy("target").count().collect()}
+    broken = [_links(t, name, F.lit(name).alias("table_name"), _digest(t[name]))
+              .join(_sent(gone.where(F.col("target").isin(*targets)), sum(sizes.get(target, 0) for target in targets)), ["target", "value"])
+              .select(*_KEY, "reference") for name, targets in _TARGETS.items() if targets]
+    return repeated, reduce(DataFrame.union, broken).groupBy(*_KEY).agg(F.sort_array(F.collect_set("reference")).alias("broken"))
 
 
 def publish_consistent(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -74,27 +93,34 @@ def publish_consistent(spark: SparkSession, data_dir: str, root: str) -> DataFra
     (table_name, live_rows, published, quarantined), one row per table, empty ones included.
     """
     t = raw_tables_of(spark, data_dir)
-    rows, broken = broken_rows(t)
+    repeated, broken = broken_rows(t)
+    marked = checkpointed(repeated.join(broken, _KEY, "full"))
+    found = {r["table_name"]: r for r in marked.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("surplus"),
+        F.count("broken").alias("quarantined")).collect()}
     snapshot = f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
-    for name in t:
-        if name not in REFERRING_TABLES:
-            t[name].write.parquet(f"{snapshot}/{name}.parquet")
-            continue
+
+    def write(name: str) -> tuple[str, int, int, int] | None:
         df = t[name]
-        out = broken.where(F.col("table_name") == name).select("row", "broken")
-        marked = df.where(live()).withColumn("row", row_digest(df))
-        # Both read every row once; only published ones are shuffled, to drop repeats.
-        marked.dropDuplicates(["row"]).join(out, "row", "left_anti").select(df.columns).write.parquet(f"{snapshot}/{name}.parquet")
-        marked.join(out, "row").dropDuplicates(["row"]).drop("row").write.parquet(f"{snapshot}/quarantine/{name}.parquet")
-    names = spark.createDataFrame([(name,) for name in REFERRING_TABLES], "table_name string")
-    counted = (rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("live_rows"))
-               .join(broken.groupBy("table_name").agg(F.count(F.lit(1)).alias("quarantined")), "table_name", "left"))
-    report = checkpointed(names.join(counted, "table_name", "left").select(
-        "table_name", F.coalesce("live_rows", F.lit(0)).alias("live_rows"),
-        (F.coalesce("live_rows", F.lit(0)) - F.coalesce("quarantined", F.lit(0))).alias("published"),
-        F.coalesce("quarantined", F.lit(0)).alias("quarantined")))
-    publish(spark, snapshot, [(r["table_name"], r["published"]) for r in report.collect()])
-    return report
+        if name not in REFERRING_TABLES:
+            df.write.parquet(f"{snapshot}/{name}.parquet")
+            return None
+        rows, surplus, quarantined = (found[name][c] for c in ("rows", "surplus", "quarantined")) if name in found else (0, 0, 0)
+        here = _sent(marked.where(F.col("table_name") == name).select("row", "broken"), rows)
+        whole = df.where(live()).withColumn("row", _digest(df))
+        apart = checkpointed(whole.join(here, "row").dropDuplicates(["row"]))
+        (whole.join(here, "row", "left_anti").select(df.columns).union(apart.where("broken is null").select(df.columns))
+         .write.parquet(f"{snapshot}/{name}.parquet"))
+        apart.where("broken is not null").drop("row").write.parquet(f"{snapshot}/quarantine/{name}.parquet")
+        distinct = df.where(live()).count() - surplus
+        return name, distinct, distinct - quarantined, quarantined
+
+    for name in t:
+        t[name]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = [found for found in pool.map(write, t) if found]
+    publish(spark, snapshot, [(name, published) for name, _, published, _ in counts])
+    return spark.createDataFrame(counts, "table_name string, live_rows bigint, published bigint, quarantined bigint")
 
 
 def consistent_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,15 @@ def test_rows_that_refer_to_each_other_stay(spark):
     made = tables(spark, forecast_roadmap=[dict(zip(("id", "manager_roadmap_id", "fdim_roadmap_id"), r)) for r in rows])
     _, broken = publishing.broken_rows(made)
     assert broken.count() == 3 and {tuple(r.broken) for r in broken.collect()} == {("forecast_roadmap.manager_roadmap_id->forecast_roadmap.id",)}
+
+
+@pytest.mark.parametrize("sent", [publishing.SENT_ROWS, 0])
+def test_only_lost_ids_are_followed(spark, monkeypatch, sent):
+    # "s" is missing; two facts share the id "y", which is lost only if both are broken. Whether few or many ids are lost makes no difference.
+    from tests.builders import tables
+    monkeypatch.setattr(publishing, "SENT_ROWS", sent)
+    facts = [("v", "s"), ("w", "v"), ("x", "y"), ("y", "s"), ("y", None), *[(f"whole{n}", None) for n in range(50)]]
+    made = tables(spark, forecast_roadmap=[dict(zip(("id", "manager_roadmap_id"), f)) for f in facts])
+    assert sorted(r.value for r in publishing.lost_ids(made).collect()) == ["s", "v", "w"]
+    repeated, broken = publishing.broken_rows(made)
+    assert repeated.isEmpty() and broken.count() == 3
