@@ -5,13 +5,14 @@ A later delivery may hold only some tables; the others are taken from the earlie
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from ..session import checkpointed
+from ..session import checkpointed, new_work_dir
 from ..sources.jsonl import json_lines
 from ..sources.parquet import ForecastTables, table_path, tables_of, trim_ids
 from ..sources.schemas import SCHEMAS
@@ -21,6 +22,8 @@ from .suite import SUITE_RULES
 #: Tables of a later delivery, stored beside the earlier ones under this prefix.
 LATER = "later_"
 LATER_TABLES = ["forecast_totals", "forecast_nodes", "targets", "forecast_roadmap"]
+#: Up to this many digests of moved violations are sent to every executor, so that the written lines are not shuffled.
+SENT_ROWS = 2_000_000
 
 
 def later_tables_of(spark: SparkSession, data_dir: str) -> ForecastTables:
@@ -76,18 +79,27 @@ def violation_changes_between(earlier: Tables, later: Tables) -> DataFrame:
     """(rule, violation, change, copies) for every violation of the suite that one snapshot has
     more often than the other; ``violation`` is the row as its JSON line.
 
-    Each rule's lines count +1 in the later snapshot and -1 in the earlier one, so equal
-    rows cancel out in one aggregation.
+    The lines are written once, compressed. Only their digests are shuffled, counting +1 in the later snapshot and -1 in
+    the earlier one, so that equal lines cancel out; then the few lines that moved are read again.
     """
-    parts = []
-    for name, rule in SUITE_RULES.items():
-        for tables, sign in ((earlier, -1), (later, 1)):
-            parts.append(checkpointed(json_lines(rule(tables)).select(
-                F.lit(name).alias("rule"), F.col("line").alias("violation"), F.lit(sign).alias("sign"))))
-    moved = (reduce(DataFrame.unionByName, parts).groupBy("rule", "violation")
-             .agg(F.sum("sign").alias("more")).where("more != 0"))
-    return moved.select("rule", "violation", F.when(F.col("more") > 0, "appeared").otherwise("resolved").alias("change"),
-                        F.abs("more").alias("copies"))
+    spark = earlier["forecast_totals"].sparkSession
+    folder = new_work_dir(spark, "violation-changes")
+
+    def write(job: tuple[str, Tables, int]) -> None:
+        name, tables, sign = job
+        (json_lines(SUITE_RULES[name](tables)).select(F.unhex(F.md5("line")).alias("digest"), F.col("line").alias("violation"))
+         .write.option("compression", "zstd").parquet(f"{folder}/rule={name}/sign={sign}"))
+
+    for name in earlier:
+        earlier[name], later[name]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, [(name, tables, sign) for name in SUITE_RULES for tables, sign in ((earlier, -1), (later, 1))]))
+    lines = spark.read.schema("digest binary, violation string, rule string, sign int").parquet(folder)
+    moved = checkpointed(lines.groupBy("rule", "digest").agg(F.sum("sign").alias("more")).where("more != 0"))
+    near = F.broadcast(moved) if moved.count() <= SENT_ROWS else moved
+    return (lines.join(near, ["rule", "digest"]).select("rule", "violation", "more").distinct()
+            .select("rule", "violation", F.when(F.col("more") > 0, "appeared").otherwise("resolved").alias("change"),
+                    F.abs("more").alias("copies")))
 
 
 def violation_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlint.plans import budget, repair, snapshots, suite, worklist
 from ledgerlint.sources.parquet import ForecastTables, read_raw, tables_of, trim_ids
+from tests.builders import tables
 
 
 def test_changed_rows_ignore_blanks_and_list_order(spark):
@@ -51,3 +53,14 @@ def test_every_violation_reaches_a_worklist(spark, sf0001):
     want = {name: rule(t).distinct().count() for name, rule in suite.SUITE_RULES.items()
             if name not in worklist.GLOBAL_RULES}
     assert {r.rule: r.n for r in routed} == {k: v for k, v in want.items() if v}
+
+
+@pytest.mark.parametrize("sent", [snapshots.SENT_ROWS, 0])
+def test_moved_violations_keep_their_text(spark, monkeypatch, sent):
+    # Whether few or many violations moved makes no difference. Each target after the first of its key is a violation.
+    monkeypatch.setattr(snapshots, "SENT_ROWS", sent)
+    target = lambda n: {"id": f"t{n}", "node_id": "N", "timeperiod_id": "P", "revenue_type": "Signings", "amount": 1}
+    earlier, later = (tables(spark, targets=[target(n) for n in ids]) for ids in ([1, 2, 3], [1, 2, 4]))
+    moved = snapshots.violation_changes_between(earlier, later).collect()
+    assert {(r.rule, "t3" in r.violation, "t4" in r.violation, r.change, r.copies) for r in moved} == {
+        ("target_duplicates", True, False, "resolved", 1), ("target_duplicates", False, True, "appeared", 1)}
