@@ -59,7 +59,7 @@ def test_every_violation_reaches_a_worklist(spark, sf0001):
 def test_moved_violations_keep_their_text(spark, monkeypatch, sent):
     # Whether few or many violations moved makes no difference. Each target after the first of its key is a violation.
     monkeypatch.setattr(snapshots, "SENT_ROWS", sent)
-    target = lambda n: {"id": f"t{n}", "node_id": "N", "timeperiod_id": "P", "revenue_type": "Signings", "amount": 1}
+    target = lambda n: {"id": f"t{n}", "node_id": "N", "timeperiod_id": "P", "revenue_type": "Signings"}
     earlier, later = (tables(spark, targets=[target(n) for n in ids]) for ids in ([1, 2, 3], [1, 2, 4]))
     moved = snapshots.violation_changes_between(earlier, later).collect()
     assert {(r.rule, "t3" in r.violation, "t4" in r.violation, r.change, r.copies) for r in moved} == {
