@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DecimalType, IntegralType, StringType, StructType,
+                               TimestampNTZType, TimestampType)
 
 from ..functions.columns import not_blank
-from ..operators.keys import number_within_key, row_digest
+from ..operators.keys import row_digest
 from ..session import checkpointed
 from ..sources.parquet import raw_tables_of, table_path
 from ..sources.schemas import SCHEMAS
@@ -75,22 +76,67 @@ def reference_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_references(raw_tables_of(spark, data_dir))
 
 
-def _ordered(value: Column, kind: DataType) -> Column:
-    """A number that orders values of any type but text."""
+def _kind(kind: DataType) -> str:
+    """The simplest type that holds every value of ``kind`` in its order."""
+    if isinstance(kind, StringType):
+        return "string"
+    short = isinstance(kind, DecimalType) and kind.scale == 0 and kind.precision <= 18
+    whole = short or isinstance(kind, (BooleanType, IntegralType, DateType, TimestampType, TimestampNTZType))
+    return "bigint" if whole else "decimal(38,6)"
+
+
+def _plain(value: Column, kind: DataType) -> Column:
+    """``value`` as the type that :func:`_kind` names."""
+    if isinstance(kind, StringType):
+        return F.rtrim(value)
     if isinstance(kind, DateType):
-        value = F.date_format(value, "yyyyMMdd")
-    elif isinstance(kind, (TimestampType, TimestampNTZType)):
-        value = F.date_format(value, "yyyyMMddHHmmssSSSSSS")
-    return value.cast("decimal(38,6)")
+        return F.unix_date(value).cast("bigint")
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(value)
+    if isinstance(kind, TimestampNTZType):  # seconds since a fixed day, whatever the session's time zone
+        since = (value - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("interval second")
+        return (since.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return value.cast(_kind(kind))
+
 
+def _flat(df: DataFrame) -> list[DataFrame]:
+    """The columns of ``df`` without lists, and the entries of each list, so that each row has one value per column."""
+    lists = [f.name for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
+    single = [F.col(f"`{c}`") for c in df.columns if c not in lists]
+    return [df.select(*single)] * bool(single) + [df.select(F.explode(F.col(f"`{c}`")).alias(c)) for c in lists]
 
-def _cells(df: DataFrame, table: str, later: bool) -> DataFrame:
-    def cell(name: str, kind: DataType):
-        text = isinstance(kind, StringType)
-        return lambda v: F.struct(F.lit(name).alias("column_name"), (F.rtrim(v) if text else F.lit(None).cast("string")).alias("value"),
-                                  (F.lit(None).cast("decimal(38,6)") if text else _ordered(v, kind)).alias("number"))
-    cells = F.concat(*[F.transform(values, cell(name, kind)) for name, kind, values in leaf_columns(df.schema)])
-    return df.select(F.lit(table).alias("table_name"), F.lit(int(not later)).alias("earlier"), F.lit(int(later)).alias("later"), F.inline(cells))
+
+def _both_sides(parts: list[tuple[int, DataFrame]], *counts: str) -> DataFrame:
+    """The union of (is it the later version, rows), with each count in a column of its own side."""
+    side = lambda c, later, own: (F.col(c) if later == own else F.lit(0).cast("bigint")).alias(f"{c}_{('earlier', 'later')[own]}")
+    return reduce(DataFrame.union, [df.select(*[c for c in df.columns if c not in counts], *[side(c, later, own) for c in counts for own in (0, 1)])
+                                    for later, df in parts])
+
+
+def _largest_gap(values: DataFrame) -> DataFrame:
+    """(column, new_values, apart): the largest difference of cumulative counts, each scaled by the other side's size.
+
+    Values are sorted in slices of about equal size. A slice is reduced to its sums and to the extremes of its running
+    difference, so only these are put in order over the whole column.
+    """
+    n = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    running = Window.partitionBy("column", "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = ["column", "some_earlier", "some_later"]
+    slices = (values.repartitionByRange(n, "column", "value").withColumn("slice", F.spark_partition_id())
+              .withColumns({"e": F.sum("n_earlier").over(running), "l": F.sum("n_later").over(running)})
+              .groupBy(*sizes, "slice").agg(F.max(_apart("e", "l")).alias("high"), F.min(_apart("e", "l")).alias("low"), F.max("e").alias("e"),
+                                            F.max("l").alias("l"), F.count_if(F.col("n_earlier") == 0).alias("new_values")))
+    before = Window.partitionBy("column").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(_apart("e", "l")).over(before), F.lit(0))
+    return (slices.withColumn("start", start).groupBy("column").agg(
+        F.sum("new_values").alias("new_values"),
+        F.max(F.greatest(F.abs(F.col("start") + F.col("high")), F.abs(F.col("start") + F.col("low")))).cast("double").alias("apart")))
+
+
+def _apart(earlier: str, later: str) -> Column:
+    """The difference of two shares as a whole number: both counts are scaled by the other side's size."""
+    big = lambda c: F.col(c).cast("decimal(19,0)")
+    return big(earlier) * big("some_later") - big(later) * big("some_earlier")
 
 
 def drift(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -100,28 +146,39 @@ def drift(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     ``distance`` between the values' distributions: half the summed difference of shares for text, the largest difference of
     cumulative shares for other types. A share or distance without values to compare is NULL.
     """
-    cells = reduce(DataFrame.union, [_cells(df, name, later) for name, both in pairs.items() for later, df in enumerate(both)])
-    keys = ["table_name", "column_name"]
-    values = checkpointed(cells.groupBy(*keys, "value", "number").agg(F.sum("earlier").alias("earlier"), F.sum("later").alias("later")))
-    missing = F.col("value").isNull() & F.col("number").isNull()
+    numbers: dict[tuple[str, str], str] = {}  # short names, since each value travels with its column's
+    sizes, cells = [], {}
+    for table, both in pairs.items():
+        for later, df in enumerate(both):
+            for rows in _flat(df):
+                leaves = [(numbers.setdefault((table, name), str(len(numbers))), kind, values[0]) for name, kind, values in leaf_columns(rows.schema)]
+                counts = rows.agg(F.count(F.lit(1)).alias("all"), *[F.count(value).alias(number) for number, _, value in leaves])
+                sizes.append((later, counts.unpivot("all", [number for number, _, _ in leaves], "column", "some").select("column", "all", "some")))
+                for wanted in {_kind(kind) for _, kind, _ in leaves}:
+                    same = rows.select(*[_plain(value, kind).alias(number) for number, kind, value in leaves if _kind(kind) == wanted])
+                    long = same.unpivot([], same.columns, "column", "value").where("value is not null")
+                    cells.setdefault(wanted, []).append((later, long.withColumn("n", F.lit(1).cast("bigint"))))
     # One row per column of the schema, so it may be broadcast.
-    totals = checkpointed(values.groupBy(*keys).agg(
-        *[F.sum(side).alias(f"all_{side}") for side in ("earlier", "later")],
-        *[F.sum(F.when(missing, 0).otherwise(F.col(side))).alias(f"some_{side}") for side in ("earlier", "later")],
-        F.count_if(~missing & (F.col("earlier") == 0)).alias("new_values")))
-    big = lambda c: F.col(c).cast("decimal(19,0)")
-    # Differences of shares stay whole numbers until the end: both sides are scaled by the other's size.
-    scaled = (values.where(~missing).join(F.broadcast(totals), keys)
-              .withColumn("apart", big("earlier") * big("some_later") - big("later") * big("some_earlier")))
-    texts = scaled.where("value is not null").groupBy(*keys).agg((F.sum(F.abs("apart")) / 2).cast("double").alias("apart"))
-    numbers = (number_within_key(scaled.where("number is not null").select(*keys, "number", "apart"), keys, "number", "apart", "sum")
-               .groupBy(*keys).agg(F.max(F.abs("sum_to")).cast("double").alias("apart")))
-    names = [(table, name) for table, (df, _) in pairs.items() for name, _, _ in leaf_columns(df.schema)]
+    totals = checkpointed(_both_sides(sizes, "all", "some").groupBy("column").agg(
+        *[F.sum(f"{c}_{side}").alias(f"{c}_{side}") for c in ("all", "some") for side in ("earlier", "later")]))
+    some = F.broadcast(totals.select("column", "some_earlier", "some_later"))
+    moved = []
+    for kind, parts in cells.items():
+        values = _both_sides(parts, "n").groupBy("column", "value").agg(*[F.sum(n).alias(n) for n in ("n_earlier", "n_later")])
+        if kind == "string":
+            # Most values are found equally often, so few pairs of counts are left to compare.
+            alike = values.groupBy("column", "n_earlier", "n_later").agg(F.count(F.lit(1)).alias("values")).join(some, "column")
+            moved.append(alike.groupBy("column").agg(
+                F.sum(F.when(F.col("n_earlier") == 0, F.col("values")).otherwise(0)).alias("new_values"),
+                (F.sum(F.abs(_apart("n_earlier", "n_later")) * F.col("values")).cast("double") / 2).alias("apart")))
+        else:
+            moved.append(_largest_gap(values.join(some, "column")))
+    names = [(number, table, name) for (table, name), number in numbers.items()]
     share = lambda side: F.round(1 - F.col(f"some_{side}") / F.nullif(F.col(f"all_{side}"), F.lit(0)), 6)
     whole = F.nullif(F.col("some_earlier").cast("double") * F.col("some_later"), F.lit(0.0))
-    return (values.sparkSession.createDataFrame(names, "table_name string, column_name string").join(totals, keys, "left")
-            .join(texts.union(numbers), keys, "left")
-            .select(*keys, share("earlier").alias("earlier_null_share"), share("later").alias("later_null_share"),
+    return (totals.sparkSession.createDataFrame(names, "column string, table_name string, column_name string").join(totals, "column", "left")
+            .join(reduce(DataFrame.union, moved), "column", "left")
+            .select("table_name", "column_name", share("earlier").alias("earlier_null_share"), share("later").alias("later_null_share"),
                     F.coalesce("new_values", F.lit(0)).alias("new_values"), F.round(F.col("apart") / whole, 6).alias("distance")))
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from ledgerlint.plans import discovery, profiling
+from ledgerlint.session import ensure_checkpoint_dir
 from ledgerlint.sources.parquet import read_raw, table_path
 from ledgerlint.sources.schemas import SCHEMAS, TABLES
 
@@ -82,3 +84,14 @@ def test_columns_of_empty_tables_are_reported(spark):
     assert all(r.earlier_null_share is None and r.later_null_share == 0 and r.new_values == 1 and r.distance is None for r in got.values())
     profile = {r.column_name: tuple(r)[2:] for r in profiling.column_profile_check({"t": df.limit(0)}).collect()}
     assert profile == {"n": (0, 0, None, None, 0, None), "s": (0, 0, 0, 0, 0, None), "l": (0, 0, None, None, None, None)}
+
+
+def test_drift_keeps_only_totals_in_the_checkpoint_folder(spark):
+    root = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    columns = ["id as n", "id / 4 as share", "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, 0, id) as at", "string(id) as s"]
+    earlier, later = spark.range(40_000).selectExpr(*columns), spark.range(10_000, 40_000).selectExpr(*columns)
+    known = set(root.rglob("rdd-*"))
+    found = discovery.drift({"t": (earlier, later)})
+    assert {tuple(r) for r in found.collect()} == {("t", c, 0.0, 0.0, 0, 0.25) for c in ("n", "share", "at", "s")}
+    written = sum(f.stat().st_size for folder in set(root.rglob("rdd-*")) - known for f in folder.glob("part-*"))
+    assert 0 < written < 40_000
