@@ -11,11 +11,11 @@ Most copies share their first few runs already. They are grouped by these, so th
 only made of runs whose texts are not in one group yet.
 
 In a long list, not every pair is compared: each text is compared with a few leaders
-drawn from the list, unless it is already in a leader's group, and this is repeated with
-new leaders until a pass finds few links. If few texts are then left outside a list's main group,
-they are compared with the whole list. So a group of thousands of near copies is joined
-with work in proportion to its size. A very common passage makes long lists too, with many
-texts outside any group. Their links are found by their rarest shingles: of two texts that share
+drawn from the list, unless it is already in a leader's group. All lists of a text offer
+leaders, so a group of thousands of near copies is joined with work in proportion to its size.
+A text left outside a list's main group is compared with the whole list if that makes few pairs.
+A very common passage makes long lists too, with many texts outside any group. All
+links that are left are found by the texts' rarest shingles: of two texts that share
 three quarters of their shingles, the rarer quarters, and one shingle more, have one in common.
 
 Runs of three are used, of two where a set has fewer than twelve shingles: when at least three
@@ -30,7 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -46,8 +46,10 @@ FIRST_RUNS = 4
 LIST_PAIRS = 12
 #: Leaders drawn from each longer list in every pass.
 LEADERS = 4
-#: Up to this many texts outside a list's main group are compared with the whole list at the end.
+#: Texts outside a list's main group are compared with the whole list if that makes up to this many pairs.
 OUTSIDERS = 64
+#: So many of the commonest shingles are told apart when texts are searched by their rarest ones.
+COMMON_SHINGLES = 1 << 17
 #: Two similar texts whose sketches are full share fewer runs than this with a probability near 1e-6.
 LEAST_RUNS = 3
 #: A union sample with a share this many standard deviations below the limit rules a link out.
@@ -125,11 +127,13 @@ def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _divided(members: DataFrame) -> DataFrame:
-    """(run, main, outside) of the lists with texts of several groups: the largest group, and how many texts are in others."""
+    """(run, main, few) of the lists with texts of several groups: the largest group, and whether the texts
+    outside it make few pairs with the whole list."""
     parts = members.groupBy("run", "component").agg(F.count(F.lit(1)).alias("size"))
     return (parts.groupBy("run").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"))
-            .select("run", F.col("main.component").alias("main"), (F.col("n") - F.col("main.size")).alias("outside"))
-            .where("outside > 0"))
+            .where("n > main.size")
+            .select("run", F.col("main.component").alias("main"),
+                    ((F.col("n") - F.col("main.size")) * F.col("n") <= OUTSIDERS).alias("few")))
 
 
 def _outsider_pairs(members: DataFrame, lists: DataFrame) -> DataFrame:
@@ -143,35 +147,53 @@ def _outsider_pairs(members: DataFrame, lists: DataFrame) -> DataFrame:
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
 
+def _common_shingles(texts: DataFrame) -> np.ndarray:
+    """The shingles that recur most in ``texts``, from the less to the more common one, as far as
+    they recur within batches. They only set an order, so it does not matter that their number is bounded."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, n = np.unique(np.concatenate(list(shingle_sets(batch["text"], SHINGLE_WORDS))), return_counts=True)
+            yield pd.DataFrame({"run": found[n > 1].view(np.int64), "n": n[n > 1]})
+
+    counted = texts.select("text").mapInPandas(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "run").limit(COMMON_SHINGLES).toPandas()
+    return top["run"].to_numpy(np.int64)[::-1].view(np.uint64)
+
+
 def _rarest_shingles(members: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
     """(run, id, n_shingles, component, most) with each text's rarest shingles as its runs, so many that
     any two of the texts that are similar enough have one in common. ``most`` counts the text's shingles
     from this one to the commonest: two texts share no more if this is the rarest that they share."""
     ids = members.select("id", "component").distinct()
     texts = keep(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id"), "crowded-texts")
+    common = _common_shingles(texts)
+    by_hash = np.argsort(common)
+    ordered = common[by_hash]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i, found in enumerate(shingle_sets(batch["text"], SHINGLE_WORDS)):
-                yield pd.DataFrame({"run": found.view(np.int64), "n_shingles": len(found)}).assign(
-                    id=batch["id"].iat[i], component=batch["component"].iat[i], text_key=batch["text_key"].iat[i])
-
-    entries = texts.withColumn("text_key", F.xxhash64("text")).mapInPandas(
-        run, "run long, n_shingles long, id long, component long, text_key long")
-    shared = entries.join(entries.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "run")
-    # Rows can repeat an id, with the same text or another one; equal shingles of equal texts rank the same.
-    commonest = Window.partitionBy("id", "text_key").orderBy(F.desc("n"), "run")
-    return (shared.withColumn("most", F.dense_rank().over(commonest))
-            .where(100 * F.col("most") >= SIMILARITY_PERCENT * F.col("n_shingles"))
-            .select("run", "id", "n_shingles", "component", "most"))
-
-
-def _leader_pairs(members: DataFrame, seed: int, count: int = LEADERS) -> DataFrame:
+            rows = []
+            for found in shingle_sets(batch["text"], SHINGLE_WORDS):
+                rank = np.zeros(len(found), np.int64)
+                if len(ordered):
+                    place = np.minimum(np.searchsorted(ordered, found), len(ordered) - 1)
+                    rank = np.where(ordered[place] == found, by_hash[place] + 1, 0)
+                rarest = found[np.argsort(rank, kind="stable")][:len(found) * (100 - SIMILARITY_PERCENT) // 100 + 1]
+                rows.append((rarest.view(np.int64), len(found)))
+            sizes = [len(r) for r, _ in rows]
+            out = batch[["id", "component"]].assign(n_shingles=[n for _, n in rows])
+            out = out.loc[out.index.repeat(sizes)].assign(run=np.concatenate([r for r, _ in rows]))
+            yield out.assign(most=out["n_shingles"].to_numpy() - np.concatenate([np.arange(n) for n in sizes]))
+
+    return texts.mapInPandas(run, "run long, id long, n_shingles long, component long, most long")
+
+
+def _leader_pairs(members: DataFrame, count: int = LEADERS) -> DataFrame:
     """Each member of a long list with the list's leaders that are not yet in its group. Leaders
     are drawn by their id alone, so the lists of one group share most of them."""
     member = F.struct("id", "n_shingles", "component")
     leaders = members.groupBy("run").agg(F.array(*[
-        F.min(F.struct(F.xxhash64("id", F.lit(seed + i)).alias("rank"), member.alias("of")))["of"]
+        F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("rank"), member.alias("of")))["of"]
         for i in range(count)]).alias("leaders"), F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
     leader = F.col("leader")
     return (members.join(leaders, "run").withColumn("leader", F.explode(F.array_distinct("leaders")))
@@ -216,14 +238,6 @@ def _one_each(possible: DataFrame) -> DataFrame:
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose texts are not in one group yet."""
-    def of(end: str) -> DataFrame:
-        return groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
-    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-
-
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough. Only their texts are shuffled."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -258,34 +272,21 @@ def _linked_groups(made: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
     sets = keep(made.join(same, (made["digest"] == same["digest"]) & (made["doc_id"] == same["id"]))
                 .select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "sets")
     alone = _entries(sets.withColumn("component", F.col("id")), FIRST_RUNS)
-    first = keep(_possible(_leader_pairs(alone, 0, 1).distinct(), sets), "first-pairs")
+    first = keep(_possible(_leader_pairs(alone, 1).distinct(), sets), "first-pairs")
     groups = connected_components(links.union(_verified(_one_each(first), docs)))
     shared = keep(_shared_runs(_grouped(sets, groups)), "runs")
     long = shared.where(F.col("n") > LIST_PAIRS)
-    possible = keep(_possible(_short_list_pairs(shared).union(_leader_pairs(long, 0)).distinct(), sets), "possible")
-    groups = _merged(groups, _verified(_one_each(possible), docs))
-    rest = _apart(possible, groups)
-    seed, before = LEADERS, 0
-    while True:
-        led = _leader_pairs(_grouped(long, groups), seed).distinct()
-        found = _verified(rest.union(_possible(led, sets).select("a", "b")).distinct(), docs)
-        links_found = found.count()
-        if links_found:
-            groups = _merged(groups, found)
-        # The search of outsiders below finds all that is left, so leaders only run while they find much.
-        if 10 * links_found <= before or not links_found:
-            break
-        rest, before = rest.limit(0), links_found
-        seed += LEADERS
+    possible = _possible(_short_list_pairs(shared).union(_leader_pairs(long)).distinct(), sets)
+    groups = _merged(groups, _verified(possible.select("a", "b"), docs))
     members = keep(_grouped(long, groups).withColumn("most", F.col("n_shingles")), "members")
     lists = keep(_divided(members), "lists")
-    crowded = members.join(lists.where(F.col("outside") > OUTSIDERS), "run")
+    crowded = members.join(lists.where("not few"), "run")
     # A text that shares so few crowded runs has met its partners in another list.
     often = crowded.groupBy("id").agg(F.count(F.lit(1)).alias("runs"), F.max("n_shingles").alias("size"))
     crowded = crowded.join(often.where((F.col("runs") >= LEAST_RUNS) | (F.col("size") < SKETCH_VALUES)).select("id"), "id")
     with small_batches(spark, TEXTS_HELD):
         rare = keep(_rarest_shingles(crowded, docs, keep), "rarest-shingles")
-    outside = (_outsider_pairs(members, lists.where(F.col("outside") <= OUTSIDERS))
+    outside = (_outsider_pairs(members, lists.where("few"))
                .union(_outsider_pairs(rare, _divided(rare))).distinct())
     return _merged(groups, _verified(_possible(outside, sets).select("a", "b"), docs))
 
