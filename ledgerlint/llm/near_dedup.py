@@ -251,7 +251,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     with short_lived(spark, "verification") as keep_for_now, small_batches(spark, TEXTS_HELD):
         pairs = keep_for_now(pairs, "pairs")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        ends = pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct()).distinct()
         texts = keep_for_now(docs.select(F.col("doc_id").alias("id"), "text").join(ends, "id"), "texts")
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
